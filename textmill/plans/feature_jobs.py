@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import features as feat
+from textmill.operators import sketches
 from textmill.operators.cleaning import clean_records
 from textmill.operators.factorization import als_factorize as _als, als_fit_error as _fit_error
 from textmill.session import fresh_dir
@@ -303,3 +304,13 @@ def records_to_vocabulary(spark: SparkSession, data_dir: str, min_df: int = feat
     parsed = _parse_labeled(cleaned)
     return feat.index_vocabulary(feat.prune_vocabulary(feat.document_frequency(parsed),
                                                        min_df, max_df))
+
+
+def approx_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent grams (df >= 1% of lines) with their document frequency."""
+    return sketches.approx_document_frequency(parse_labeled_lines(spark, data_dir))
+
+
+def approx_distinct_grams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct grams per section label."""
+    return sketches.approx_distinct_grams(parse_labeled_lines(spark, data_dir))

@@ -41,7 +41,8 @@ def work_root(spark: SparkSession) -> str:
 
     It is the session's checkpoint folder (``spark.checkpoint.dir`` or one
     set with ``setCheckpointDir``). A job that needs it fails when none is
-    configured rather than falling back to a machine-local folder.
+    configured on a cluster rather than falling back to a machine-local
+    folder; a local-mode session without one gets a temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -50,6 +51,12 @@ def work_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session may use a local folder; a cluster may not.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="textmill-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a folder that "
