@@ -107,3 +107,18 @@ def cleaning_rejects(records: DataFrame, sections: Sequence[str] = DEFAULT_SECTI
     return (records.select(F.col(id_col).alias("record_id"),
                            F.col(record_col).alias("record"), reason.alias("reason"))
                    .where(F.col("reason").isNotNull()))
+
+
+def section_label_census(records: DataFrame, sections: Sequence[str] = DEFAULT_SECTIONS,
+                         record_col: str = "record") -> DataFrame:
+    """``raw_label, normalized_label, n_records, accepted`` per raw last field.
+
+    Records with no field count under a null label. The aggregate is keyed by
+    the short label, so it combines map-side into one row per label per task.
+    """
+    f = tab_fields(record_col)
+    labels = records.select(F.when(F.size(f) >= 1, F.get(f, F.size(f) - 1)).alias("raw_label"))
+    counts = labels.groupBy("raw_label").agg(F.count(F.lit(1)).alias("n_records"))
+    normalized = normalize_text("raw_label")
+    return counts.select("raw_label", normalized.alias("normalized_label"), "n_records",
+                         F.coalesce(normalized.isin(list(sections)), F.lit(False)).alias("accepted"))

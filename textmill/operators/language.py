@@ -169,3 +169,16 @@ def separate_language(detected: DataFrame, target: str = "fr", lang_col: str = "
     """Target-language rows and undetectable rows, keyed by the language code."""
     kept = detected.where(F.col(lang_col).isin(target, UNDETECTABLE))
     return kept.withColumnRenamed(lang_col, key_col)
+
+
+def language_mix(detected: DataFrame, group_col: str, lang_col: str = "lang") -> DataFrame:
+    """``group, lang, n_records, share``: detected languages within each group.
+
+    The per-group totals are a window over the aggregated (group, language)
+    table, which is bounded by groups times languages, not by the corpus.
+    """
+    from pyspark.sql import Window
+
+    counts = detected.groupBy(group_col, lang_col).agg(F.count(F.lit(1)).alias("n_records"))
+    total = F.sum("n_records").over(Window.partitionBy(group_col))
+    return counts.withColumn("share", F.col("n_records") / total)

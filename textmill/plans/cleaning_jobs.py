@@ -135,3 +135,27 @@ def clean_pipeline(spark: SparkSession, records: DataFrame, output_path: str,
     if rejects_path:
         cleaning.cleaning_rejects(records).write.parquet(rejects_path)
     return output_path
+
+
+SECTION_LABEL_CENSUS_SQL = r"""
+WITH f AS (
+  SELECT CASE WHEN record = '' THEN ['']
+              WHEN rtrim(record, chr(9)) = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(record, chr(9)), chr(9)) END AS fields
+  FROM ad_records
+), l AS (
+  SELECT CASE WHEN len(fields) = 0 THEN NULL ELSE fields[len(fields)] END AS raw_label FROM f
+)
+SELECT raw_label,
+       lower(regexp_replace(regexp_replace(raw_label, '\\[nt]', ' ', 'g'), '[^\p{L}\t]+', ' ', 'g'))
+         AS normalized_label,
+       count(*) AS n_records,
+       coalesce(lower(regexp_replace(regexp_replace(raw_label, '\\[nt]', ' ', 'g'), '[^\p{L}\t]+', ' ', 'g'))
+                IN ('societe descriptif', 'description', 'profil recherche'), false) AS accepted
+FROM l GROUP BY raw_label"""
+
+
+def section_label_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw section label with its normalised form, its count and whether
+    the cleaner accepts it: the evidence for tuning the accepted sections."""
+    return cleaning.section_label_census(_records(spark, data_dir))
