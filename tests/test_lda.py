@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ def test_vocabulary_size(tiny):
 def test_counts(tiny):
     model = tiny[1]
     assert model.topic_totals() == [2.0, 3.0]
-    cells = {(r.topic, r.term_id): r.count for r in model.counts.collect()}
+    cells = {(r.topic, r.term_id): r["count"] for r in model.counts.collect()}
     assert cells == {(0, 0): 2.0, (1, 1): 2.0, (1, 2): 1.0}
 
 
@@ -137,7 +139,8 @@ def planted(spark):
     rows = []
     for d in range(200):
         base = 0 if d % 2 == 0 else 10
-        rows.append((d, d, [base + (d * 31 + p * 17 + p * p) % 10 for p in range(40)]))
+        draws = random.Random(d)
+        rows.append((d, d, [base + draws.randrange(10) for _ in range(40)]))
     return spark.createDataFrame(rows, "line_id bigint, doc_id bigint, terms array<int>")
 
 
@@ -145,7 +148,7 @@ def test_planted_topics_are_recovered(spark, planted):
     start = lm.init_uniform(planted, 2, seed=4)
     before = lm.perplexity(start, lm.model_from_assignments(start, 2, 20)).collect()[0].perplexity
     result = lt.train_lda(planted, 2, total_iter=25, burn_in=5, seed=4)
-    cells = {(r.topic, r.term_id): r.count for r in result.model.counts.collect()}
+    cells = {(r.topic, r.term_id): r["count"] for r in result.model.counts.collect()}
     for k in range(2):
         low = sum(c for (t, w), c in cells.items() if t == k and w < 10)
         total = sum(c for (t, w), c in cells.items() if t == k)
