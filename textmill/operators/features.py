@@ -4,7 +4,9 @@ Grams are generated inside each row with higher-order functions, so a line's
 grams never leave its task until they are aggregated: document frequency
 explodes each line's *distinct* grams and counts them with a map-side
 combined hash aggregate, and count vectors are a per-line aggregate over the
-grams that survive a size-checked broadcast join to the vocabulary.
+grams that survive a size-checked broadcast join to the vocabulary. Lines are
+hash-partitioned by id once, so the per-line aggregates and the joins back
+to the lines run without further shuffles.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from textmill.functions.text import char_ngrams, split_tokens
 from textmill.operators.ids import assign_contiguous_ids
 from textmill.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from textmill.operators.layout import cluster_by_key, spread
 
 # Document-frequency bounds of the vocabulary; both are strict.
 DEFAULT_MIN_DF = 1000
@@ -44,7 +47,7 @@ def distinct_line_grams(text, min_n: int = MIN_GRAM, max_n: int = MAX_GRAM):
 def document_frequency(parsed: DataFrame, text_col: str = "text", min_n: int = MIN_GRAM,
                        max_n: int = MAX_GRAM) -> DataFrame:
     """``term, df``: the number of lines holding each gram at least once."""
-    grams = parsed.select(F.explode(distinct_line_grams(F.col(text_col), min_n, max_n)).alias("term"))
+    grams = spread(parsed).select(F.explode(distinct_line_grams(F.col(text_col), min_n, max_n)).alias("term"))
     return grams.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
@@ -82,7 +85,7 @@ def encode_terms(parsed: DataFrame, vocabulary: DataFrame, text_col: str = "text
 
     Lines left with no vocabulary gram keep an empty array.
     """
-    grams = parsed.select("line_id", F.posexplode_outer(
+    grams = cluster_by_key(parsed, "line_id").select("line_id", F.posexplode_outer(
         char_ngrams(split_tokens(text_col))).alias("pos", "term"))
     vocab = broadcast_if_small(vocabulary.select("term", "term_id"), broadcast_rows, vocabulary_rows)
     joined = grams.join(vocab, "term", "left")
@@ -95,7 +98,11 @@ def encode_terms(parsed: DataFrame, vocabulary: DataFrame, text_col: str = "text
 def term_cells(docs: DataFrame, vocabulary: DataFrame, key_cols: list[str],
                text_col: str = "text", broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                vocabulary_rows: int | None = None) -> DataFrame:
-    """``*key_cols, term_id, tf``: non-zero counts of vocabulary grams per document."""
+    """``*key_cols, term_id, tf``: non-zero counts of vocabulary grams per document.
+
+    With ``docs`` already hash-partitioned by its first key the per-document
+    aggregate needs no shuffle (the vocabulary join is a broadcast).
+    """
     grams = docs.select(*key_cols, F.explode(char_ngrams(split_tokens(text_col))).alias("term"))
     vocab = broadcast_if_small(vocabulary.select("term", "term_id"), broadcast_rows, vocabulary_rows)
     return (grams.join(vocab, "term")
@@ -115,6 +122,7 @@ def term_count_vectors(parsed: DataFrame, vocabulary: DataFrame, text_col: str =
                        broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                        vocabulary_rows: int | None = None) -> DataFrame:
     """``line_id, label, vector`` of raw vocabulary-term counts, sorted by id."""
+    parsed = cluster_by_key(parsed, "line_id")
     cells = term_cells(parsed, vocabulary, ["line_id"], text_col, broadcast_rows, vocabulary_rows)
     return count_vectors(cells, parsed.select("line_id", "label"), ["line_id"]).select(
         "line_id", "label", "vector")

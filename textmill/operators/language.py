@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.text import profile_grams
 from textmill.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from textmill.operators.layout import cluster_by_key
 
 UNDETECTABLE = "DetectorException"
 # Additive smoothing of a gram's relative frequency inside the log.
@@ -137,11 +138,15 @@ def detect_language(rows: DataFrame, profile_grams_df: DataFrame, key_col: str,
 
     ``key_col`` identifies the text: rows sharing a key must be copies of
     the same text (their summed scores scale alike, so the winner holds).
-    Every input row is returned, copies included.
+    Every input row is returned, copies included; a row without a key cannot
+    be matched to its scores and is returned as undetectable.
     """
     languages = profile_languages(profile_grams_df)
     table = gram_score_table(profile_grams_df, languages)
-    grams = rows.select(F.col(key_col).alias("_key"), F.explode(profile_grams(text_col)).alias("gram"))
+    # Keys are required; filtering nulls up front keeps both uses of the
+    # clustered rows identical, so Spark shuffles the text only once.
+    keyed = cluster_by_key(rows.where(F.col(key_col).isNotNull()), key_col)
+    grams = keyed.select(F.col(key_col).alias("_key"), F.explode(profile_grams(text_col)).alias("gram"))
     joined = grams.join(broadcast_if_small(table, broadcast_rows), "gram")
     sums = [F.sum(F.col("scores")[i]).alias(f"_s{i}") for i in range(len(languages))]
     scored = joined.groupBy("_key").agg(*sums)
@@ -149,7 +154,10 @@ def detect_language(rows: DataFrame, profile_grams_df: DataFrame, key_col: str,
     lang_array = F.array(*[F.lit(x) for x in languages])
     best = F.element_at(lang_array, F.array_position(score_array, F.array_max(score_array)).cast("int"))
     verdict = scored.select(F.col("_key"), best.alias("_best"))
-    out = rows.join(verdict, rows[key_col] == verdict["_key"], "left")
+    out = keyed.join(verdict, keyed[key_col] == verdict["_key"], "left")
+    unkeyed = rows.where(F.col(key_col).isNull())
+    out = out.unionByName(unkeyed.withColumn("_key", F.lit(None).cast(rows.schema[key_col].dataType))
+                                 .withColumn("_best", F.lit(None).cast("string")))
     return (out.withColumn(out_col, F.coalesce(F.col("_best"), F.lit(UNDETECTABLE)))
                .drop("_key", "_best"))
 
