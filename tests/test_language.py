@@ -70,3 +70,24 @@ def test_json_profiles(spark, tmp_path):
 def test_matches_duckdb(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(lj, name)(spark, data_dir), duck(data_dir), getattr(lj, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_detection_does_not_depend_on_partitions(spark, sf_small, parts):
+    lines = spark.read.parquet(f"{sf_small}/ad_lines.parquet").select("line_id", "line")
+    profiles = lang_ops.explode_language_profiles(spark.read.parquet(f"{sf_small}/lang_profiles.parquet"))
+    base = sorted(tuple(r) for r in lang_ops.detect_language(lines, profiles, "line_id", "line")
+                  .select("line_id", "lang").collect())
+    other = lang_ops.detect_language(lines.repartition(parts), profiles, "line_id", "line")
+    assert sorted(tuple(r) for r in other.select("line_id", "lang").collect()) == base
+
+
+def test_written_language_file_is_grouped(spark, sf_small, tmp_path):
+    path = lj.language_pipeline(spark, spark.read.parquet(f"{sf_small}/ad_lines.parquet"),
+                                spark.read.parquet(f"{sf_small}/lang_profiles.parquet"),
+                                str(tmp_path / "lines"))
+    assert path.endswith("_fr")
+    files = sorted(p for p in (tmp_path / "lines_fr").iterdir() if p.name.startswith("part-"))
+    keys = [line.split("\t", 1)[0] for f in files for line in f.read_text(encoding="utf-8").splitlines()]
+    changes = sum(1 for a, b in zip(keys, keys[1:]) if a != b)
+    assert set(keys) <= {"fr", "DetectorException"} and changes <= 1

@@ -203,3 +203,14 @@ def test_init_uniform_is_balanced_and_partition_free(spark, planted):
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
     shares = [r["count"] / 8000 for r in a.select(F.explode("topics").alias("t")).groupBy("t").count().collect()]
     assert all(abs(s - 0.25) < 0.02 for s in shares)
+
+
+def test_extra_sweep_keeps_counts_consistent(spark, planted):
+    start = lm.init_uniform(planted, 2, seed=6)
+    model = lm.model_from_assignments(start, 2, 20)
+    swept = lt.resample_once(start, model).collect()
+    for r in swept:
+        assert sum(r.topic_counts) == len(r.terms) and np.bincount(r.topics, minlength=2).tolist() == list(r.topic_counts)
+    plain = lt.perplexity_with_sweep(start, model).collect()[0]
+    repeat = lt.perplexity_with_sweep(start, model, repeat_counting=True).collect()[0]
+    assert plain.n_tokens == repeat.n_tokens == 8000 and repeat.perplexity <= plain.perplexity

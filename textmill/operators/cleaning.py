@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.functions.text import ESCAPE_PATTERN, normalize_text, tab_fields
+from textmill.operators.layout import spread
 
 # Section labels the cleaning job keeps, as they read after normalisation.
 DEFAULT_SECTIONS = ("societe descriptif", "description", "profil recherche")
@@ -81,7 +82,7 @@ def clean_records(records: DataFrame, sections: Sequence[str] = DEFAULT_SECTIONS
     """
     f = tab_fields(record_col)
     keep = _has_fields(f) & ~_blank_text(f) & _in_sections(f, sections)
-    return (records.where(keep)
+    return (spread(records).where(keep)
                    .select(F.col(id_col).alias("record_id"),
                            normalize_text(record_col).alias("record")))
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.text import profile_grams
@@ -185,8 +185,6 @@ def language_mix(detected: DataFrame, group_col: str, lang_col: str = "lang") ->
     The per-group totals are a window over the aggregated (group, language)
     table, which is bounded by groups times languages, not by the corpus.
     """
-    from pyspark.sql import Window
-
     counts = detected.groupBy(group_col, lang_col).agg(F.count(F.lit(1)).alias("n_records"))
     total = F.sum("n_records").over(Window.partitionBy(group_col))
     return counts.withColumn("share", F.col("n_records") / total)

@@ -21,6 +21,11 @@ def cluster_by_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin into the default parallelism when the input has fewer partitions."""
+    """Round-robin into the default parallelism when the input has fewer partitions.
+
+    Streaming frames are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
     n = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
@@ -252,8 +252,6 @@ def top_terms(model: TopicModel, k: int = 10) -> DataFrame:
     only ``k`` rows per topic in each task before the shuffle.
     """
     spark = model.counts.sparkSession
-    from pyspark.sql import Window
-
     totals = model.topic_totals()
     fill = min(model.num_terms, 2 * k)
     grid = spark.range(0, model.num_topics * fill).select(

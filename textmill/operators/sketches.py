@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from textmill.operators.features import distinct_line_grams
 from textmill.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from textmill.operators.layout import spread
 
 DEFAULT_SUPPORT = 0.01
 DEFAULT_FLOOR = 0.005
@@ -48,6 +49,7 @@ def approx_document_frequency(parsed: DataFrame, text_col: str = "text",
     """``term, df_est`` for grams with df >= ``floor * N``; all grams with
     df >= ``support * N`` are included (w.p. 1 - failure) and df_est is exact."""
     grams = distinct_line_grams(F.col(text_col))
+    parsed = spread(parsed)
     sizes = parsed.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size(grams)).alias("m")).collect()[0]
     n_lines, n_pairs = int(sizes["n"]), int(sizes["m"] or 0)
     spark = parsed.sparkSession
@@ -69,6 +71,6 @@ def approx_document_frequency(parsed: DataFrame, text_col: str = "text",
 def approx_distinct_grams(parsed: DataFrame, text_col: str = "text",
                           rsd: float = DEFAULT_RSD) -> DataFrame:
     """``label, grams_est``: estimated distinct grams over each label's lines."""
-    exploded = parsed.select("label", F.explode_outer(distinct_line_grams(F.col(text_col))).alias("g"))
+    exploded = spread(parsed).select("label", F.explode_outer(distinct_line_grams(F.col(text_col))).alias("g"))
     return (exploded.groupBy("label")
                     .agg(F.approx_count_distinct("g", rsd).cast("double").alias("grams_est")))

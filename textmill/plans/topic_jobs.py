@@ -156,13 +156,9 @@ def lda_gibbs_sweep(spark: SparkSession, data_dir: str, num_topics: int = DEFAUL
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """One training sweep from a uniform start; returns the new assignments."""
     docs = parse_encoded_corpus(spark, data_dir)
-    v = lm.num_terms_of(docs)
     start = lm.init_uniform(docs, num_topics, seed)
-    model = lm.model_from_assignments(start, num_topics, v)
-    dense = lt._dense_counts(model.counts, num_topics, v)
-    bc = spark.sparkContext.broadcast(dense)
-    return lt._sweep(start.select("line_id", "doc_id", "terms", "topics", "topic_counts"), bc, None,
-                     dense.sum(axis=0), num_topics, v, model.alpha, model.beta, seed, 1)
+    model = lm.model_from_assignments(start, num_topics, lm.num_terms_of(docs))
+    return lt.sweep_once(start, model, seed=seed, iteration=1)
 
 
 def lda_train(spark: SparkSession, data_dir: str, num_topics: int = DEFAULT_TOPICS,
@@ -176,15 +172,12 @@ def lda_train(spark: SparkSession, data_dir: str, num_topics: int = DEFAULT_TOPI
 def lda_topic_training(spark: SparkSession, data_dir: str, num_topics: int = DEFAULT_TOPICS,
                        total_iter: int = lt.DEFAULT_TOTAL_ITER,
                        burn_in: int = lt.DEFAULT_BURN_IN) -> DataFrame:
-    """The topic-training job: alpha = beta = 0.01, averaged topic-term counts.
-
-    The term dictionary and stop words are loaded as the job always has, but
-    the corpus is already encoded, so they are not applied to it.
-    """
-    parsers.parse_term_dictionary(read_table(spark, data_dir, "term_dictionary")).count()
-    parsers.parse_stopwords(read_table(spark, data_dir, "stopword_lines")).count()
-    result = lt.train_lda(parse_encoded_corpus(spark, data_dir), num_topics, total_iter, burn_in,
-                          alpha=JOB_PRIOR, beta=JOB_PRIOR, seed=DEFAULT_SEED)
+    """The topic-training job on a corpus folder; returns the averaged counts."""
+    result = topic_pipeline(spark, _encoded(spark, data_dir),
+                            read_table(spark, data_dir, "term_dictionary"),
+                            read_table(spark, data_dir, "stopword_lines"),
+                            num_topics, total_iter, burn_in,
+                            quarantine_path=fresh_dir(spark, "corpus-quarantine"))
     return result.model.counts
 
 
@@ -309,3 +302,23 @@ def lda_topics_from_tagged_text(spark: SparkSession, data_dir: str,
     dominant = lm.dominant_topic(result.assignments, num_topics, result.model.alpha)
     return (dominant.join(labels, "doc_id").join(F.broadcast(top), "topic")
             .select("doc_id", "label", "topic", F.col("theta").alias("share"), "top_tokens"))
+
+
+def topic_pipeline(spark: SparkSession, corpus_lines: DataFrame, dictionary_lines: DataFrame,
+                   stopword_lines: DataFrame, num_topics: int,
+                   total_iter: int = lt.DEFAULT_TOTAL_ITER, burn_in: int = lt.DEFAULT_BURN_IN,
+                   run_dir: str | None = None, quarantine_path: str | None = None) -> lt.LdaResult:
+    """The topic-training job over an encoded corpus with alpha = beta = 0.01.
+
+    Loads the dictionary and stop words as the job does (the corpus is
+    already encoded, so they are not applied), sets malformed corpus lines
+    aside (optionally writing them to ``quarantine_path``), trains and returns
+    the averaged model and the last assignments.
+    """
+    parsers.parse_term_dictionary(dictionary_lines).count()
+    parsers.parse_stopwords(stopword_lines).count()
+    if quarantine_path:
+        parsers.encoded_corpus_rejects(corpus_lines).write.parquet(quarantine_path)
+    docs = parsers.parse_encoded_corpus(corpus_lines)
+    return lt.train_lda(docs, num_topics, total_iter, burn_in, alpha=JOB_PRIOR, beta=JOB_PRIOR,
+                        seed=DEFAULT_SEED, run_dir=run_dir)
