@@ -91,3 +91,13 @@ def test_written_language_file_is_grouped(spark, sf_small, tmp_path):
     keys = [line.split("\t", 1)[0] for f in files for line in f.read_text(encoding="utf-8").splitlines()]
     changes = sum(1 for a, b in zip(keys, keys[1:]) if a != b)
     assert set(keys) <= {"fr", "DetectorException"} and changes <= 1
+
+
+def test_repeated_keys_keep_every_copy(spark, profiles):
+    # Made-up re-delivered records: the same id and text arriving three times.
+    rows = [(7, "le chef recherche une équipe"), (7, "le chef recherche une équipe"),
+            (7, "le chef recherche une équipe"), (8, "the manager is looking for a team"), (9, "123")]
+    df = spark.createDataFrame(rows, "record_id bigint, record string")
+    got = sorted((r.record_id, r.lang) for r in
+                 lang_ops.detect_language(df, profiles, "record_id", "record", unique_keys=False).collect())
+    assert got == [(7, "fr"), (7, "fr"), (7, "fr"), (8, "en"), (9, "DetectorException")]

@@ -132,21 +132,33 @@ def gram_score_table(profile_grams_df: DataFrame, languages: list[str]) -> DataF
 
 
 def detect_language(rows: DataFrame, profile_grams_df: DataFrame, key_col: str,
-                    text_col: str, out_col: str = "lang",
+                    text_col: str, out_col: str = "lang", unique_keys: bool = True,
                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add ``out_col``: the best language of ``text_col``, or ``DetectorException``.
 
-    ``key_col`` identifies the text: rows sharing a key must be copies of
-    the same text (their summed scores scale alike, so the winner holds).
-    Every input row is returned, copies included; a row without a key cannot
-    be matched to its scores and is returned as undetectable.
+    ``key_col`` identifies the text: rows sharing a key must be copies of the
+    same text. Every input row is returned, copies included; a row without a
+    key cannot be matched to its scores and is returned as undetectable.
+
+    With ``unique_keys`` the rows are hash-partitioned by key once and both
+    the per-key score aggregate and the join back reuse that shuffle. When
+    keys may repeat (re-delivered copies), one key could hold a large share of
+    the rows, so the distinct keys are scored instead (copies collapse
+    map-side before any shuffle) and the verdicts are joined back to every
+    row, where adaptive execution splits a skewed key.
     """
     languages = profile_languages(profile_grams_df)
     table = gram_score_table(profile_grams_df, languages)
-    # Keys are required; filtering nulls up front keeps both uses of the
-    # clustered rows identical, so Spark shuffles the text only once.
-    keyed = cluster_by_key(rows.where(F.col(key_col).isNotNull()), key_col)
-    grams = keyed.select(F.col(key_col).alias("_key"), F.explode(profile_grams(text_col)).alias("gram"))
+    keyed_rows = rows.where(F.col(key_col).isNotNull())
+    if unique_keys:
+        # Filtering null keys up front keeps both uses of the clustered rows
+        # identical, so Spark shuffles the text only once.
+        scored_rows = keyed = cluster_by_key(keyed_rows, key_col)
+    else:
+        keyed = keyed_rows
+        scored_rows = keyed_rows.select(key_col, text_col).dropDuplicates([key_col])
+    grams = scored_rows.select(F.col(key_col).alias("_key"),
+                               F.explode(profile_grams(text_col)).alias("gram"))
     joined = grams.join(broadcast_if_small(table, broadcast_rows), "gram")
     sums = [F.sum(F.col("scores")[i]).alias(f"_s{i}") for i in range(len(languages))]
     scored = joined.groupBy("_key").agg(*sums)

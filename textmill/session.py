@@ -82,26 +82,34 @@ def ship_library(spark: SparkSession) -> None:
     """Make ``textmill`` importable in Python workers (once per context).
 
     Jobs that run Python inside tasks (``mapInArrow``) pickle functions by
-    module reference, so the executors need the package. It is zipped on the
-    driver and distributed with ``addPyFile``, like ``--py-files`` would.
+    module reference, so the executors need the package. It is zipped in
+    memory, written into the shared work folder and distributed with
+    ``addPyFile``, as ``--py-files`` would.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
+    import io
     import os
-    import tempfile
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
-    handle, archive = tempfile.mkstemp(prefix="textmill-", suffix=".zip")
-    os.close(handle)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, root))
-    sc.addPyFile(archive)
+    target = f"{work_root(spark)}/textmill-library-{uuid.uuid4().hex[:12]}.zip"
+    jvm = sc._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).create(hadoop_path, False)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)
