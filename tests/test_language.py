@@ -101,3 +101,9 @@ def test_repeated_keys_keep_every_copy(spark, profiles):
     got = sorted((r.record_id, r.lang) for r in
                  lang_ops.detect_language(df, profiles, "record_id", "record", unique_keys=False).collect())
     assert got == [(7, "fr"), (7, "fr"), (7, "fr"), (8, "en"), (9, "DetectorException")]
+
+
+def test_no_profiles_means_undetectable(spark, profiles):
+    lines = spark.createDataFrame([(1, "le chef")], "line_id bigint, line string")
+    got = lang_ops.detect_language(lines, profiles.limit(0), "line_id", "line").collect()
+    assert [(r.line_id, r.lang) for r in got] == [(1, "DetectorException")]

@@ -6,9 +6,11 @@ sections, and writes the normalised record.
 
 Normalisation never creates, removes or moves a TAB, so the fields of the
 normalised record are the normalised raw fields. The keep tests therefore
-look at the first and last raw field only, and the full normalisation runs
-once per kept row in the projection (a filter on a normalised column would be
-pushed below the projection and normalise every row twice).
+look at the first and last raw field only (cut out with ``substring_index``,
+no array is built), and the full normalisation runs once per kept row in the
+projection (a filter on a normalised column would be pushed below the
+projection and normalise every row twice). The blank test is one
+early-exit pattern search instead of a rewrite of the whole text.
 """
 
 from __future__ import annotations
@@ -18,25 +20,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmill.functions.text import ESCAPE_PATTERN, normalize_text, tab_fields
+from textmill.functions.text import normalize_text, tab_fields
 from textmill.operators.layout import spread
 
 # Section labels the cleaning job keeps, as they read after normalisation.
 DEFAULT_SECTIONS = ("societe descriptif", "description", "profil recherche")
 
 
-def _has_fields(fields: Column) -> Column:
-    return F.size(fields) >= 1
+# A letter that survives normalisation: any letter not right after a
+# backslash, or any letter other than n and t (a backslash followed by n or t
+# is an escape that normalisation turns into a space).
+_KEPT_LETTER = r"(?<!\\)\p{L}|[^\P{L}nt]"
 
 
-def _blank_text(fields: Column) -> Column:
-    """True when the first field normalises to '' or ' ' (no letter left)."""
-    first = F.get(fields, 0)
-    return ~F.regexp_replace(first, ESCAPE_PATTERN, " ").rlike(r"\p{L}")
+def _trimmed(record: Column) -> Column:
+    return F.rtrim(record, F.lit("\t"))
 
 
-def _in_sections(fields: Column, sections: Sequence[str]) -> Column:
-    last = F.get(fields, F.size(fields) - 1)
+def _has_fields(record: Column) -> Column:
+    """False only for a non-empty record made of TABs alone."""
+    return (record == "") | (_trimmed(record) != "")
+
+
+def _blank_text(record: Column) -> Column:
+    """True when the first field normalises to '' or ' ' (no letter survives)."""
+    first = F.substring_index(_trimmed(record), "\t", 1)
+    return ~first.rlike(_KEPT_LETTER)
+
+
+def _in_sections(record: Column, sections: Sequence[str]) -> Column:
+    last = F.substring_index(_trimmed(record), "\t", -1)
     return normalize_text(last).isin(list(sections))
 
 
@@ -58,8 +71,8 @@ def record_fields(records: DataFrame, record_col: str = "record",
 def drop_blank_records(records: DataFrame, record_col: str = "record",
                        id_col: str = "record_id") -> DataFrame:
     """Normalised records whose first field is neither '' nor ' '."""
-    f = tab_fields(record_col)
-    return (records.where(_has_fields(f) & ~_blank_text(f))
+    r = F.col(record_col)
+    return (records.where(_has_fields(r) & ~_blank_text(r))
                    .select(F.col(id_col).alias("record_id"),
                            normalize_text(record_col).alias("record")))
 
@@ -67,8 +80,8 @@ def drop_blank_records(records: DataFrame, record_col: str = "record",
 def filter_sections(records: DataFrame, sections: Sequence[str] = DEFAULT_SECTIONS,
                     record_col: str = "record", id_col: str = "record_id") -> DataFrame:
     """Normalised records whose last field is exactly one of ``sections``."""
-    f = tab_fields(record_col)
-    return (records.where(_has_fields(f) & _in_sections(f, sections))
+    r = F.col(record_col)
+    return (records.where(_has_fields(r) & _in_sections(r, sections))
                    .select(F.col(id_col).alias("record_id"),
                            normalize_text(record_col).alias("record")))
 
@@ -80,8 +93,8 @@ def clean_records(records: DataFrame, sections: Sequence[str] = DEFAULT_SECTIONS
     One row per kept input row (no de-duplication): ``record_id, record``
     with ``record`` the whole normalised string, trailing TABs included.
     """
-    f = tab_fields(record_col)
-    keep = _has_fields(f) & ~_blank_text(f) & _in_sections(f, sections)
+    r = F.col(record_col)
+    keep = _has_fields(r) & ~_blank_text(r) & _in_sections(r, sections)
     return (spread(records).where(keep)
                    .select(F.col(id_col).alias("record_id"),
                            normalize_text(record_col).alias("record")))
@@ -101,10 +114,10 @@ def dedup_records(cleaned: DataFrame) -> DataFrame:
 def cleaning_rejects(records: DataFrame, sections: Sequence[str] = DEFAULT_SECTIONS,
                      record_col: str = "record", id_col: str = "record_id") -> DataFrame:
     """Rows the cleaning job drops, raw, with the first failing test."""
-    f = tab_fields(record_col)
-    reason = (F.when(F.col(record_col).isNull() | ~_has_fields(f), F.lit("no_fields"))
-               .when(_blank_text(f), F.lit("blank_text"))
-               .when(~_in_sections(f, sections), F.lit("section")))
+    r = F.col(record_col)
+    reason = (F.when(r.isNull() | ~_has_fields(r), F.lit("no_fields"))
+               .when(_blank_text(r), F.lit("blank_text"))
+               .when(~_in_sections(r, sections), F.lit("section")))
     return (records.select(F.col(id_col).alias("record_id"),
                            F.col(record_col).alias("record"), reason.alias("reason"))
                    .where(F.col("reason").isNotNull()))

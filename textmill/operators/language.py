@@ -148,6 +148,8 @@ def detect_language(rows: DataFrame, profile_grams_df: DataFrame, key_col: str,
     row, where adaptive execution splits a skewed key.
     """
     languages = profile_languages(profile_grams_df)
+    if not languages:
+        return rows.withColumn(out_col, F.lit(UNDETECTABLE))
     table = gram_score_table(profile_grams_df, languages)
     keyed_rows = rows.where(F.col(key_col).isNotNull())
     if unique_keys:
