@@ -9,7 +9,9 @@ the same folder: restarts neither lose nor repeat rows.
 * cleaning: stateless; late rows are never dropped for lateness.
 * de-duplicated cleaning: ``dropDuplicates`` on the record without a
   watermark, so the set of emitted records lives in checkpointed state for
-  the life of the stream (use the RocksDB state store at scale).
+  the life of the stream (use the RocksDB state store at scale). Each Arrow
+  batch is first de-duplicated inside its task, so a record repeated across
+  a large share of a micro-batch reaches the shuffle at most once per batch.
 * language separation: each micro-batch runs the batch detector against the
   profile table validated once at start.
 * document frequency: a streaming aggregation in update mode; the batch
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ from textmill.functions.text import TAB
 from textmill.operators import cleaning
 from textmill.operators import language as lang_ops
 from textmill.operators.features import distinct_line_grams
+from textmill.session import ship_library
 from textmill.sources.parsers import parse_labeled_lines
 
 RECORD_SCHEMA = "record_id bigint, record string"
@@ -61,6 +65,14 @@ def _source(spark: SparkSession, path: str, schema: str, files_per_trigger: int
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def distinct_within_batches(batches):
+    """``mapInArrow`` body: the distinct ``record`` values of each Arrow batch."""
+    for rb in batches:
+        if rb.num_rows:
+            table = pa.Table.from_batches([rb]).group_by("record").aggregate([])
+            yield from table.to_batches()
+
+
 def _run(stream: DataFrame, paths: StreamPaths, handler, output_mode: str = "append",
          available_now: bool = True, query_name: str | None = None):
     writer = (stream.writeStream.outputMode(output_mode)
@@ -92,7 +104,9 @@ def clean_records_stream(spark: SparkSession, source_path: str, paths: StreamPat
     """
     cleaned = cleaning.clean_records(_source(spark, source_path, RECORD_SCHEMA, files_per_trigger))
     if dedup:
-        cleaned = cleaned.select("record").dropDuplicates(["record"])
+        ship_library(spark)
+        local = cleaned.select("record").mapInArrow(distinct_within_batches, "record string")
+        cleaned = local.dropDuplicates(["record"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
