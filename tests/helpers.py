@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL."""
+"""Comparison helpers: Spark results against expected results stated in DuckDB SQL."""
 
 import math
 

@@ -8,6 +8,8 @@ from textmill.operators.factorization import als_factorize, als_fit_error
 from textmill.operators.ids import assign_contiguous_ids
 from textmill.plans import feature_jobs as fj
 from textmill.sinks import text_sinks
+from textmill.sources.parsers import parse_labeled_lines
+from textmill.sources.text_files import read_lines
 
 
 def grams_of(spark, words):
@@ -119,3 +121,29 @@ def test_matches_duckdb(spark, sf_mid, name):
 def test_odd_lines_match_duckdb(spark, odd_dir):
     assert_same(fj.parse_labeled_lines(spark, odd_dir), duck(odd_dir), fj.PARSE_LABELED_LINES_SQL)
     assert_same(fj.document_frequency(spark, odd_dir), duck(odd_dir), fj.DOCUMENT_FREQUENCY_SQL)
+
+
+def test_factorization_pipeline_writes_all_outputs(spark, small_corpus, tmp_path):
+    lines = small_corpus.select("line_id", F.concat_ws("\t", "text", "label").alias("line"))
+    out = str(tmp_path / "job")
+    matrix, factors = fj.factorization_pipeline(spark, lines, out, rank=2, iterations=3,
+                                                min_df=1, max_df=4)
+
+    def read(name):
+        return sorted(r.value for r in spark.read.text(f"{out}/{name}").collect())
+
+    assert read("vocabulary") == ["che\t3", "chef\t2", "hef\t2"]
+    assert len(read("matrix")) == 7 and "((0,0),2)" in read("matrix")
+    assert read("labels") == ["(0,description)", "(1,profil recherche)", "(2,description)", "(3,description)"]
+    docs = [line.split(";") for line in read("factors_document")]
+    assert sorted(int(d[0]) for d in docs) == [0, 1, 2] and all(len(d) == 3 for d in docs)
+    assert len(read("factors_term")) == 3
+
+
+def test_read_lines_and_parse(spark, tmp_path):
+    path = tmp_path / "lines.txt"
+    path.write_text("chef chef\tdescription\nno tab here\na\tb\tc\n\tdescription\n", encoding="utf-8")
+    lines = read_lines(spark, str(path), min_partitions=2)
+    assert lines.count() == 4 and lines.rdd.getNumPartitions() >= 2
+    parsed = sorted((r.label, r.text) for r in parse_labeled_lines(lines).collect())
+    assert parsed == [("description", ""), ("description", "chef chef")]

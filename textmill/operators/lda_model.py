@@ -183,7 +183,8 @@ def dominant_topic(assignments: DataFrame, num_topics: int, alpha: float = DEFAU
                               F.element_at(th, best + 1).alias("theta"))
 
 
-def _scored_tokens(assignments: DataFrame, model: TopicModel, broadcast_rows: int) -> DataFrame:
+def score_tokens(assignments: DataFrame, model: TopicModel,
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Tokens with ``p = sum_k phi[k][w] * theta[d][k]``, ids outside [0, V) dropped."""
     totals = model.topic_totals()
     phis = phi_arrays(model, totals)
@@ -201,7 +202,7 @@ def _scored_tokens(assignments: DataFrame, model: TopicModel, broadcast_rows: in
 def perplexity(assignments: DataFrame, model: TopicModel,
                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``perplexity, n_tokens``: every token scored once under phi and theta."""
-    scored = _scored_tokens(assignments, model, broadcast_rows)
+    scored = score_tokens(assignments, model, broadcast_rows)
     agg = scored.agg(F.sum(F.log("p")).alias("_s"), F.count(F.lit(1)).alias("n_tokens"))
     return agg.select(F.exp(-F.col("_s") / F.col("n_tokens")).alias("perplexity"), "n_tokens")
 
@@ -210,10 +211,10 @@ def perplexity_repeat_counting(assignments: DataFrame, model: TopicModel,
                                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Perplexity where a term seen c times in a line scores ln(c*p) per occurrence.
 
-    This is how the original sampler accumulated it; it is never above
+    Kept for comparison with scores computed that way; it is never above
     :func:`perplexity`.
     """
-    scored = _scored_tokens(assignments, model, broadcast_rows)
+    scored = score_tokens(assignments, model, broadcast_rows)
     cells = scored.groupBy("line_id", "term_id").agg(F.count(F.lit(1)).alias("c"), F.first("p").alias("p"))
     agg = cells.agg(F.sum(F.col("c") * F.log(F.col("c") * F.col("p"))).alias("_s"),
                     F.sum("c").alias("n_tokens"))

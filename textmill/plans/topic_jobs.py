@@ -215,22 +215,15 @@ def lda_heldout_perplexity(spark: SparkSession, data_dir: str, num_topics: int =
     test = (test_docs.join(inferred, "line_id")
             .select("line_id", F.filter("terms", lambda w: (w >= 0) & (w < v)).alias("terms"),
                     F.col("counts").alias("topic_counts")))
-    scored = lm.perplexity(test, model)
     freq = (train_docs.select(F.explode("terms").alias("term_id"))
             .groupBy("term_id").agg(F.count(F.lit(1)).alias("freq")))
     n_train = train_docs.agg(F.sum(F.size("terms"))).collect()[0][0] or 0
     q = (F.coalesce(F.col("freq"), F.lit(0)) + 0.01) / F.lit(n_train + 0.01 * v)
-    tokens = test.select(F.explode("terms").alias("term_id"))
-    base = (tokens.join(broadcast_if_small(freq, known_rows=v), "term_id", "left")
-            .agg(F.exp(-F.avg(F.log(q))).alias("baseline")))
-    return _one_row(scored, base)
-
-
-def _one_row(scored: DataFrame, base: DataFrame) -> DataFrame:
-    """Put two one-row results side by side."""
-    a = scored.withColumn("_k", F.lit(1))
-    b = base.withColumn("_k", F.lit(1))
-    return a.join(F.broadcast(b), "_k").select("n_tokens", "perplexity", "baseline")
+    scored = (lm.score_tokens(test, model)
+              .join(broadcast_if_small(freq, known_rows=v), "term_id", "left"))
+    return scored.agg(F.count(F.lit(1)).alias("n_tokens"),
+                      F.exp(-F.avg(F.log("p"))).alias("perplexity"),
+                      F.exp(-F.avg(F.log(q))).alias("baseline"))
 
 
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:

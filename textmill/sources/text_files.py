@@ -1,6 +1,6 @@
 """Plain-text inputs: delimited multi-line records and line files.
 
-These are the interchange layouts of the original batch jobs. Parquet is the
+These are the text layouts the jobs exchange with other tools. Parquet is the
 normal storage; these readers turn text files into the same tables.
 """
 
