@@ -1,12 +1,14 @@
-"""Column expressions for text: normalisation, TAB fields, tokens and grams.
+"""Text building blocks: normalisation, TAB fields, tokens and grams.
 
-All of them are built from Spark built-ins and higher-order functions, so
-they run inside the JVM on whole partitions; nothing here is a Python UDF.
+Column expressions are built from Spark built-ins and higher-order functions;
+the ``*_rows`` variants expand grams with generators (``explode`` of
+``sequence``), which stay in generated code and suit jobs that aggregate the
+grams anyway. Everything runs inside the JVM; nothing here is a Python UDF.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TAB = "\t"
@@ -93,3 +95,38 @@ def profile_grams(c: Column | str, max_n: int = 3) -> Column:
 
     grams = F.flatten(F.transform(padded, grams_of))
     return F.filter(grams, lambda g: g != F.lit(" "))
+
+
+def profile_gram_rows(rows: DataFrame, key_col: str, text_col: str, max_n: int = 3) -> DataFrame:
+    """``_key, gram``: one row per profile-gram occurrence of each text.
+
+    The same grams as :func:`profile_grams`, produced by generators instead of
+    nested higher-order functions, so the expansion stays in generated code.
+    """
+    words = (rows.select(F.col(key_col).alias("_key"),
+                         F.explode_outer(letter_words(text_col)).alias("_w"))
+                 .where(F.col("_w").isNotNull())
+                 .select("_key", F.concat(F.lit(" "), "_w", F.lit(" ")).alias("_p")))
+    return _substrings(words, ["_key"], "_p", 1, max_n).where(F.col("gram") != " ")
+
+
+def char_ngram_rows(docs: DataFrame, key_cols: list[str], text_col: str, min_n: int = 3,
+                    max_n: int = 10) -> DataFrame:
+    """``*key_cols, gram``: one row per within-word gram occurrence of each text.
+
+    The same grams as :func:`char_ngrams` over :func:`split_tokens`, produced
+    by generators.
+    """
+    tokens = (docs.select(*key_cols, F.explode_outer(F.split(F.col(text_col), " ", -1)).alias("_w"))
+                  .where(F.length("_w") >= min_n))
+    return _substrings(tokens, key_cols, "_w", min_n, max_n)
+
+
+def _substrings(words: DataFrame, key_cols: list[str], word_col: str, min_n: int,
+                max_n: int) -> DataFrame:
+    w = F.col(word_col)
+    by_length = words.select(*key_cols, word_col, F.explode(
+        F.sequence(F.lit(min_n), F.least(F.length(w), F.lit(max_n)))).alias("_n"))
+    by_start = by_length.select(*key_cols, word_col, "_n", F.explode(
+        F.sequence(F.lit(1), F.length(w) - F.col("_n") + 1)).alias("_s"))
+    return by_start.select(*key_cols, F.substring(w, F.col("_s"), F.col("_n")).alias("gram"))

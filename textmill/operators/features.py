@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.functions.text import char_ngrams, split_tokens
+from textmill.functions.text import char_ngram_rows, char_ngrams, split_tokens
 from textmill.operators.ids import assign_contiguous_ids
 from textmill.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from textmill.operators.layout import cluster_by_key, spread
@@ -103,7 +103,7 @@ def term_cells(docs: DataFrame, vocabulary: DataFrame, key_cols: list[str],
     With ``docs`` already hash-partitioned by its first key the per-document
     aggregate needs no shuffle (the vocabulary join is a broadcast).
     """
-    grams = docs.select(*key_cols, F.explode(char_ngrams(split_tokens(text_col))).alias("term"))
+    grams = char_ngram_rows(docs, key_cols, text_col).withColumnRenamed("gram", "term")
     vocab = broadcast_if_small(vocabulary.select("term", "term_id"), broadcast_rows, vocabulary_rows)
     return (grams.join(vocab, "term")
                  .groupBy(*key_cols, "term_id").agg(F.count(F.lit(1)).alias("tf")))

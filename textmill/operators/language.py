@@ -21,7 +21,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmill.functions.text import profile_grams
+from textmill.functions.text import profile_gram_rows, profile_grams
 from textmill.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from textmill.operators.layout import cluster_by_key
 
@@ -159,8 +159,7 @@ def detect_language(rows: DataFrame, profile_grams_df: DataFrame, key_col: str,
     else:
         keyed = keyed_rows
         scored_rows = keyed_rows.select(key_col, text_col).dropDuplicates([key_col])
-    grams = scored_rows.select(F.col(key_col).alias("_key"),
-                               F.explode(profile_grams(text_col)).alias("gram"))
+    grams = profile_gram_rows(scored_rows, key_col, text_col)
     joined = grams.join(broadcast_if_small(table, broadcast_rows), "gram")
     sums = [F.sum(F.col("scores")[i]).alias(f"_s{i}") for i in range(len(languages))]
     scored = joined.groupBy("_key").agg(*sums)
