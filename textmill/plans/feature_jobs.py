@@ -16,6 +16,7 @@ from textmill.operators import features as feat
 from textmill.operators import sketches
 from textmill.operators.cleaning import clean_records
 from textmill.operators.factorization import als_factorize as _als, als_fit_error as _fit_error
+from textmill.operators.ids import assign_contiguous_ids
 from textmill.session import fresh_dir
 from textmill.sinks import text_sinks
 from textmill.sources.parsers import parse_labeled_lines as _parse_labeled
@@ -242,7 +243,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("text"))
-    numbered = feat.assign_contiguous_ids(lines, ["_file", "_block", "_seq"], "line_no")
+    numbered = assign_contiguous_ids(lines, ["_file", "_block", "_seq"], "line_no")
     return numbered.select("line_no", "text")
 
 
