@@ -27,3 +27,11 @@ def test_distinct_grams_within_two_percent(spark, sf_mid):
     for label, est in approx.items():
         true = exact.get(label, 0)
         assert abs(est - true) <= 0.02 * max(true, 1), label
+
+
+def test_label_without_grams_reports_zero(spark):
+    # Made-up lines: one label whose texts are all shorter than three letters.
+    rows = [(1, "a", "chef de"), (2, "a", "chef"), (3, "b", "de la"), (4, "b", "")]
+    parsed = spark.createDataFrame(rows, "line_id bigint, label string, text string")
+    got = dict(sketches.approx_distinct_grams(parsed).collect())
+    assert got == {"a": 3.0, "b": 0.0}

@@ -8,9 +8,12 @@ alone are then counted exactly over all lines, behind a broadcast semi-join.
 Only candidates are ever counted exactly, and the candidate set is bounded
 by ``2 / support`` times the mean number of distinct grams per line.
 
-Distinct grams per label use HyperLogLog++ (``approx_count_distinct``), whose
-fixed-size buffers are merged map-side, so a label holding a third of all
-lines costs one buffer per task.
+Distinct grams per label use the DataSketches HLL aggregate
+(``hll_sketch_agg``), whose fixed-size sketches are merged map-side, so a
+label holding a third of all lines costs one sketch per task. At
+``lg_config_k = 18`` the relative standard error is about 0.2%, so a 2%
+bound sits near ten standard errors; Spark's HyperLogLog++ at comparable
+precision needs a 64K-register buffer that runs far slower.
 """
 
 from __future__ import annotations
@@ -27,9 +30,8 @@ from textmill.operators.layout import spread
 DEFAULT_SUPPORT = 0.01
 DEFAULT_FLOOR = 0.005
 DEFAULT_FAILURE = 0.01
-# Relative standard error of the distinct-count sketch; 0.005 keeps a 2%
-# bound at four standard errors.
-DEFAULT_RSD = 0.005
+# log2 of the number of HLL buckets of the distinct-count sketch.
+DEFAULT_LG_CONFIG_K = 18
 
 
 def sample_fraction(n_lines: int, n_pairs: int, support: float, failure: float) -> float:
@@ -69,8 +71,9 @@ def approx_document_frequency(parsed: DataFrame, text_col: str = "text",
 
 
 def approx_distinct_grams(parsed: DataFrame, text_col: str = "text",
-                          rsd: float = DEFAULT_RSD) -> DataFrame:
+                          lg_config_k: int = DEFAULT_LG_CONFIG_K) -> DataFrame:
     """``label, grams_est``: estimated distinct grams over each label's lines."""
     exploded = spread(parsed).select("label", F.explode_outer(distinct_line_grams(F.col(text_col))).alias("g"))
+    sketch = F.hll_sketch_agg("g", lg_config_k)
     return (exploded.groupBy("label")
-                    .agg(F.approx_count_distinct("g", rsd).cast("double").alias("grams_est")))
+                    .agg(F.hll_sketch_estimate(sketch).cast("double").alias("grams_est")))
