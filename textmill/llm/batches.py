@@ -29,10 +29,15 @@ def others(df: DataFrame, taken: Sequence[str]) -> list[str]:
 
 
 def slices(batch: pa.RecordBatch, position: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch where the text or array column at ``position`` passes ``SLICE_BYTES``."""
+    """Cut a batch where the column at ``position`` passes ``SLICE_BYTES``.
+
+    The column holds texts, arrays, or structs whose first field does.
+    """
     if batch.num_rows == 0:
         return
     column = batch.column(position)
+    if pa.types.is_struct(column.type):
+        column = column.flatten()[0]
     lengths = (pc.list_value_length(column) if pa.types.is_list(column.type)
                else pc.binary_length(column))
     ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.joins import attach_by_key
+from textmill.session import ensure_checkpoint_dir
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,6 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links the merged nodes, which at least halves the nodes that are left.
     Nodes with a large share of all links are handled apart.
     """
+    ensure_checkpoint_dir(links.sparkSession)
     links = links.where("a != b").select("a", "b").distinct().checkpoint()
     rounds = []
     while (count := links.count()):
@@ -28,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                                   F.xxhash64("a", "b"), 2 * count)
             other = "b" if end == "a" else "a"
             links = links.select(F.col("parent").alias(end), other)
-        links = links.where("a != b").distinct().checkpoint()
+        ensure_checkpoint_dir(links.sparkSession)
+    links = links.where("a != b").distinct().checkpoint()
     if not rounds:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found = rounds[-1].select("node", F.col("parent").alias("component"))

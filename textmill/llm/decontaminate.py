@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from textmill.llm.batches import quoted
 from textmill.operators.joins import broadcast_if_small
+from textmill.session import ensure_checkpoint_dir
 
 # Word positions that each mask compares; both span seven words.
 MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
@@ -62,6 +63,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, doc_id:
     ``SPAN`` words never match. Repeated items or documents give one row; rows
     with a null id match nothing.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     docs = documents.select(F.col(quoted(doc_id)).alias("doc_id"), F.col(quoted(text)).alias("text"))
     items = (benchmark.select(F.col(quoted(item_id)).alias("item_id"),
                               words(F.col(quoted(item_text))).alias("words"))

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import bpe, decontaminate, exact_dedup, near_dedup, quality
+from textmill.llm import (bpe, decontaminate, exact_dedup, html_template, language_id, licences,
+                          near_dedup, quality)
 from textmill.sources.tables import read_table
 
 # A document whose quality score is lower is rejected.
@@ -67,3 +68,31 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                             .alias("ids_sha256"), "ids")
     return bpe.decode(listed, vocabulary_file(), drop=["ids"]).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three of four labelled ones."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    model = language_id.fit(documents.where(fold("doc_id", 4) != 2))
+    return language_id.identify(documents.select("doc_id", "text"), model, drop=("text",)).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    found = licences.find_licences(read_table(spark, data_dir, "documents", ["doc_id", "text"]), drop=["text"])
+    base, starts = F.col("phrases.label"), F.col("phrases.word")
+    join = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    coverage = F.coalesce(F.array_max("spans.coverage"), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        join(base).alias("base_labels"), join(F.concat(base, F.col("spans.label"))).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(coverage).alias("score"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    return html_template.extract_text(pages, drop=("html",)).select(
+        "page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

@@ -25,7 +25,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, Str
 from textmill.llm.batches import quoted, with_batch_columns
 from textmill.llm.components import connected_components
 from textmill.llm.joins import attach_by_key
-from textmill.llm.wordhash import mix, word_hashes
+from textmill.llm.wordhash import ascii_lowered, mix, word_hashes
 from textmill.operators.joins import broadcast_if_small
 from textmill.session import fresh_dir
 
@@ -38,18 +38,18 @@ SIMILARITY = 0.8
 PICKS = 20
 PICKED = 3
 
-IS_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
-NOT_SPACE = np.array([b > 32 for b in range(256)])
+LETTERS = ascii_lowered(lambda b: b >= 128 or chr(b).isalnum())
+SIGNS = ascii_lowered(lambda b: b > 32)
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-case words of all texts; of other signs where a text has no word."""
     lower = pc.utf8_lower(texts.fill_null(""))
-    words, starts = word_hashes(lower, IS_WORD)
+    words, starts = word_hashes(lower, LETTERS)
     bare = (np.diff(starts) == 0) & (np.asarray(pc.binary_length(lower)) > 0)
     if not bare.any():
         return words, starts
-    signs, sign_starts = word_hashes(lower, NOT_SPACE)
+    signs, sign_starts = word_hashes(lower, SIGNS)
     parts = [signs[sign_starts[i]:sign_starts[i + 1]] if bare[i] else words[starts[i]:starts[i + 1]]
              for i in range(len(texts))]
     return np.concatenate(parts), np.cumsum([0, *map(len, parts)])

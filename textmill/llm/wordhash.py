@@ -30,11 +30,16 @@ def _powers(count: int) -> list[np.ndarray]:
     return _POWERS
 
 
-def word_hashes(texts: pa.Array, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ascii_lowered(belongs) -> np.ndarray:
+    """For each byte value: 0 if it stands between words, else the byte with A-Z lower-cased."""
+    return np.array([(b + 32 if 65 <= b <= 90 else b) if belongs(b) else 0 for b in range(256)], np.uint8)
+
+
+def word_hashes(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all ``texts``, and where each text's words begin.
 
-    ``is_word`` says for each byte value whether it belongs to a word. The
-    words of text ``i`` are ``hashes[starts[i]:starts[i + 1]]``; a null text
+    ``letters`` gives for each byte value what stands for it in a word, or 0
+    if it belongs to none. The words of text ``i`` are ``hashes[starts[i]:starts[i + 1]]``; a null text
     has none.
     """
     texts = texts.fill_null("")
@@ -46,7 +51,8 @@ def word_hashes(texts: pa.Array, is_word: np.ndarray) -> tuple[np.ndarray, np.nd
         return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[first:last]
     offsets -= first
-    inside = is_word[data]
+    data = letters[data]
+    inside = data > 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
@@ -58,7 +64,7 @@ def word_hashes(texts: pa.Array, is_word: np.ndarray) -> tuple[np.ndarray, np.nd
     ends[borders - 1] = inside[borders - 1]
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends)
     powers, inverses = _powers(len(data) + 1)
-    sums = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], dtype=np.uint64)
+    sums = np.cumsum(data * powers[:len(data)], dtype=np.uint64)
     before = np.where(begin > 0, sums[begin - 1], np.uint64(0))
     hashes = mix((sums[end] - before) * inverses[begin])
     return hashes, np.searchsorted(begin, offsets)
