@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.text import char_ngram_rows, char_ngrams, split_tokens
 from textmill.operators.ids import assign_contiguous_ids
-from textmill.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from textmill.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from textmill.operators.layout import cluster_by_key, spread
 
 # Document-frequency bounds of the vocabulary; both are strict.
@@ -79,15 +79,14 @@ def index_documents(parsed: DataFrame, num_partitions: int | None = None) -> Dat
 
 
 def encode_terms(parsed: DataFrame, vocabulary: DataFrame, text_col: str = "text",
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 vocabulary_rows: int | None = None) -> DataFrame:
+                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``line_id, term_ids``: each line's grams in order, vocabulary ids only.
 
     Lines left with no vocabulary gram keep an empty array.
     """
     grams = cluster_by_key(parsed, "line_id").select("line_id", F.posexplode_outer(
         char_ngrams(split_tokens(text_col))).alias("pos", "term"))
-    vocab = broadcast_if_small(vocabulary.select("term", "term_id"), broadcast_rows, vocabulary_rows)
+    vocab = broadcast_if_small(vocabulary.select("term", "term_id"), broadcast_bytes)
     joined = grams.join(vocab, "term", "left")
     hit = F.when(F.col("term_id").isNotNull(), F.struct("pos", "term_id"))
     return (joined.groupBy("line_id")
@@ -96,15 +95,14 @@ def encode_terms(parsed: DataFrame, vocabulary: DataFrame, text_col: str = "text
 
 
 def term_cells(docs: DataFrame, vocabulary: DataFrame, key_cols: list[str],
-               text_col: str = "text", broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-               vocabulary_rows: int | None = None) -> DataFrame:
+               text_col: str = "text", broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``*key_cols, term_id, tf``: non-zero counts of vocabulary grams per document.
 
     With ``docs`` already hash-partitioned by its first key the per-document
     aggregate needs no shuffle (the vocabulary join is a broadcast).
     """
     grams = char_ngram_rows(docs, key_cols, text_col).withColumnRenamed("gram", "term")
-    vocab = broadcast_if_small(vocabulary.select("term", "term_id"), broadcast_rows, vocabulary_rows)
+    vocab = broadcast_if_small(vocabulary.select("term", "term_id"), broadcast_bytes)
     return (grams.join(vocab, "term")
                  .groupBy(*key_cols, "term_id").agg(F.count(F.lit(1)).alias("tf")))
 
@@ -119,11 +117,10 @@ def count_vectors(cells: DataFrame, docs: DataFrame, key_cols: list[str]) -> Dat
 
 
 def term_count_vectors(parsed: DataFrame, vocabulary: DataFrame, text_col: str = "text",
-                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                       vocabulary_rows: int | None = None) -> DataFrame:
+                       broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``line_id, label, vector`` of raw vocabulary-term counts, sorted by id."""
     parsed = cluster_by_key(parsed, "line_id")
-    cells = term_cells(parsed, vocabulary, ["line_id"], text_col, broadcast_rows, vocabulary_rows)
+    cells = term_cells(parsed, vocabulary, ["line_id"], text_col, broadcast_bytes)
     return count_vectors(cells, parsed.select("line_id", "label"), ["line_id"]).select(
         "line_id", "label", "vector")
 

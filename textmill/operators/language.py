@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.text import profile_gram_rows, profile_grams
-from textmill.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from textmill.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from textmill.operators.layout import cluster_by_key
 
 UNDETECTABLE = "DetectorException"
@@ -133,7 +133,7 @@ def gram_score_table(profile_grams_df: DataFrame, languages: list[str]) -> DataF
 
 def detect_language(rows: DataFrame, profile_grams_df: DataFrame, key_col: str,
                     text_col: str, out_col: str = "lang", unique_keys: bool = True,
-                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Add ``out_col``: the best language of ``text_col``, or ``DetectorException``.
 
     ``key_col`` identifies the text: rows sharing a key must be copies of the
@@ -160,7 +160,7 @@ def detect_language(rows: DataFrame, profile_grams_df: DataFrame, key_col: str,
         keyed = keyed_rows
         scored_rows = keyed_rows.select(key_col, text_col).dropDuplicates([key_col])
     grams = profile_gram_rows(scored_rows, key_col, text_col)
-    joined = grams.join(broadcast_if_small(table, broadcast_rows), "gram")
+    joined = grams.join(broadcast_if_small(table, broadcast_bytes), "gram")
     sums = [F.sum(F.col("scores")[i]).alias(f"_s{i}") for i in range(len(languages))]
     scored = joined.groupBy("_key").agg(*sums)
     score_array = F.array(*[F.col(f"_s{i}") for i in range(len(languages))])

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmill.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from textmill.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
 DEFAULT_ALPHA = 0.1
 DEFAULT_BETA = 0.01
@@ -183,8 +183,13 @@ def dominant_topic(assignments: DataFrame, num_topics: int, alpha: float = DEFAU
                               F.element_at(th, best + 1).alias("theta"))
 
 
+def _array_table_bytes(model: TopicModel) -> int:
+    """Memory of a table with one array of K doubles per term."""
+    return model.num_terms * (8 * model.num_topics + 56)
+
+
 def score_tokens(assignments: DataFrame, model: TopicModel,
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Tokens with ``p = sum_k phi[k][w] * theta[d][k]``, ids outside [0, V) dropped."""
     totals = model.topic_totals()
     phis = phi_arrays(model, totals)
@@ -192,7 +197,7 @@ def score_tokens(assignments: DataFrame, model: TopicModel,
     th = theta_array(F.col("topic_counts"), model.num_topics, model.alpha)
     tokens = (assignments.select("line_id", th.alias("theta"), F.explode("terms").alias("term_id"))
                          .where((F.col("term_id") >= 0) & (F.col("term_id") < model.num_terms)))
-    joined = tokens.join(broadcast_if_small(phis, broadcast_rows, model.num_terms), "term_id", "left")
+    joined = tokens.join(broadcast_if_small(phis, broadcast_bytes, _array_table_bytes(model)), "term_id", "left")
     phi_w = F.coalesce(F.col("phi"), floor)
     p = F.aggregate(F.zip_with(phi_w, F.col("theta"), lambda a, b: a * b), F.lit(0.0),
                     lambda acc, x: acc + x)
@@ -200,21 +205,21 @@ def score_tokens(assignments: DataFrame, model: TopicModel,
 
 
 def perplexity(assignments: DataFrame, model: TopicModel,
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``perplexity, n_tokens``: every token scored once under phi and theta."""
-    scored = score_tokens(assignments, model, broadcast_rows)
+    scored = score_tokens(assignments, model, broadcast_bytes)
     agg = scored.agg(F.sum(F.log("p")).alias("_s"), F.count(F.lit(1)).alias("n_tokens"))
     return agg.select(F.exp(-F.col("_s") / F.col("n_tokens")).alias("perplexity"), "n_tokens")
 
 
 def perplexity_repeat_counting(assignments: DataFrame, model: TopicModel,
-                               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                               broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Perplexity where a term seen c times in a line scores ln(c*p) per occurrence.
 
     Kept for comparison with scores computed that way; it is never above
     :func:`perplexity`.
     """
-    scored = score_tokens(assignments, model, broadcast_rows)
+    scored = score_tokens(assignments, model, broadcast_bytes)
     cells = scored.groupBy("line_id", "term_id").agg(F.count(F.lit(1)).alias("c"), F.first("p").alias("p"))
     agg = cells.agg(F.sum(F.col("c") * F.log(F.col("c") * F.col("p"))).alias("_s"),
                     F.sum("c").alias("n_tokens"))
@@ -269,12 +274,12 @@ def top_terms(model: TopicModel, k: int = 10) -> DataFrame:
 
 
 def topic_weights(assignments: DataFrame, model: TopicModel,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``line_id, pos, topic, weight_train, weight_frozen`` for every token and topic."""
     totals = model.topic_totals()
     nkw = _term_count_arrays(model)
     tokens = tokens_with_topics(assignments, "line_id", "topic_counts")
-    joined = tokens.join(broadcast_if_small(nkw, broadcast_rows, model.num_terms), "term_id", "left")
+    joined = tokens.join(broadcast_if_small(nkw, broadcast_bytes, _array_table_bytes(model)), "term_id", "left")
     zeros = F.array(*[F.lit(0.0)] * model.num_topics)
     exploded = joined.select(
         "line_id", "pos", F.col("topic").alias("own"),

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.operators.features import distinct_line_grams
-from textmill.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from textmill.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from textmill.operators.layout import spread
+from textmill.session import ensure_checkpoint_dir
 
 DEFAULT_SUPPORT = 0.01
 DEFAULT_FLOOR = 0.005
@@ -47,7 +48,7 @@ def sample_fraction(n_lines: int, n_pairs: int, support: float, failure: float)
 def approx_document_frequency(parsed: DataFrame, text_col: str = "text",
                               support: float = DEFAULT_SUPPORT, floor: float = DEFAULT_FLOOR,
                               failure: float = DEFAULT_FAILURE, seed: int = 17,
-                              broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                              broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``term, df_est`` for grams with df >= ``floor * N``; all grams with
     df >= ``support * N`` are included (w.p. 1 - failure) and df_est is exact."""
     grams = distinct_line_grams(F.col(text_col))
@@ -55,6 +56,7 @@ def approx_document_frequency(parsed: DataFrame, text_col: str = "text",
     sizes = parsed.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size(grams)).alias("m")).collect()[0]
     n_lines, n_pairs = int(sizes["n"]), int(sizes["m"] or 0)
     spark = parsed.sparkSession
+    ensure_checkpoint_dir(spark)
     if n_lines == 0:
         return spark.createDataFrame([], "term string, df_est bigint")
     fraction = sample_fraction(n_lines, n_pairs, support, failure)
@@ -62,10 +64,9 @@ def approx_document_frequency(parsed: DataFrame, text_col: str = "text",
     threshold = 0.5 * fraction * support * n_lines
     candidates = (sample.select(F.explode(grams).alias("term"))
                         .groupBy("term").agg(F.count(F.lit(1)).alias("c"))
-                        .where(F.col("c") >= threshold).select("term")).persist()
-    n_candidates = candidates.count()
+                        .where(F.col("c") >= threshold).select("term")).checkpoint()
     pairs = parsed.select(F.explode(grams).alias("term"))
-    exact = (pairs.join(broadcast_if_small(candidates, broadcast_rows, n_candidates), "term", "left_semi")
+    exact = (pairs.join(broadcast_if_small(candidates, broadcast_bytes), "term", "left_semi")
                   .groupBy("term").agg(F.count(F.lit(1)).alias("df_est")))
     return exact.where(F.col("df_est") >= floor * n_lines)
 

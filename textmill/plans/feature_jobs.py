@@ -157,7 +157,6 @@ class NgramMatrix:
 
     parsed: DataFrame
     vocabulary: DataFrame
-    vocabulary_rows: int
     doc_index: DataFrame
     cells_by_line: DataFrame
     cells: DataFrame
@@ -172,13 +171,11 @@ def build_ngram_matrix(parsed: DataFrame, min_df: int = feat.DEFAULT_MIN_DF,
     """
     vocabulary = feat.index_vocabulary(feat.prune_vocabulary(feat.document_frequency(parsed),
                                                              min_df, max_df))
-    vocabulary_rows = vocabulary.count()
     doc_index = feat.index_documents(parsed)
     docs = parsed.join(doc_index.select("line_id", "row_id"), "line_id")
-    cells_by_line = feat.term_cells(docs, vocabulary, ["line_id", "row_id"],
-                                    vocabulary_rows=vocabulary_rows).persist()
+    cells_by_line = feat.term_cells(docs, vocabulary, ["line_id", "row_id"]).persist()
     cells = cells_by_line.select("row_id", "term_id", "tf")
-    return NgramMatrix(parsed, vocabulary, vocabulary_rows, doc_index, cells_by_line, cells)
+    return NgramMatrix(parsed, vocabulary, doc_index, cells_by_line, cells)
 
 
 def _matrix(spark: SparkSession, data_dir: str, min_df: int = feat.DEFAULT_MIN_DF,
@@ -191,7 +188,7 @@ def encode_terms(spark: SparkSession, data_dir: str, min_df: int = feat.DEFAULT_
     parsed = parse_labeled_lines(spark, data_dir)
     vocabulary = feat.index_vocabulary(feat.prune_vocabulary(feat.document_frequency(parsed),
                                                              min_df, max_df))
-    return feat.encode_terms(parsed, vocabulary, vocabulary_rows=vocabulary.count())
+    return feat.encode_terms(parsed, vocabulary)
 
 
 def term_count_vectors(spark: SparkSession, data_dir: str, min_df: int = feat.DEFAULT_MIN_DF,
@@ -199,7 +196,7 @@ def term_count_vectors(spark: SparkSession, data_dir: str, min_df: int = feat.DE
     parsed = parse_labeled_lines(spark, data_dir)
     vocabulary = feat.index_vocabulary(feat.prune_vocabulary(feat.document_frequency(parsed),
                                                              min_df, max_df))
-    return feat.term_count_vectors(parsed, vocabulary, vocabulary_rows=vocabulary.count())
+    return feat.term_count_vectors(parsed, vocabulary)
 
 
 def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:

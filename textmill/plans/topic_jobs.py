@@ -220,7 +220,7 @@ def lda_heldout_perplexity(spark: SparkSession, data_dir: str, num_topics: int =
     n_train = train_docs.agg(F.sum(F.size("terms"))).collect()[0][0] or 0
     q = (F.coalesce(F.col("freq"), F.lit(0)) + 0.01) / F.lit(n_train + 0.01 * v)
     scored = (lm.score_tokens(test, model)
-              .join(broadcast_if_small(freq, known_rows=v), "term_id", "left"))
+              .join(broadcast_if_small(freq), "term_id", "left"))
     return scored.agg(F.count(F.lit(1)).alias("n_tokens"),
                       F.exp(-F.avg(F.log("p"))).alias("perplexity"),
                       F.exp(-F.avg(F.log(q))).alias("baseline"))
@@ -260,7 +260,7 @@ def build_tagged_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     """(encoded corpus, token vocabulary) of the tagged lines."""
     clean = remove_stopwords(spark, data_dir).persist()
     vocab = corpus_ops.token_vocabulary(clean)
-    return corpus_ops.encode_corpus(clean, vocab, vocabulary_rows=vocab.count()), vocab
+    return corpus_ops.encode_corpus(clean, vocab), vocab
 
 
 def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
