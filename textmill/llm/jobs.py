@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import (bpe, decontaminate, exact_dedup, html_template, language_id, licences,
+from textmill.llm import (bpe, decontaminate, exact_dedup, html_template, katz, language_id, licences,
                           near_dedup, quality)
 from textmill.sources.tables import read_table
 
@@ -96,3 +96,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
     return html_template.extract_text(pages, drop=("html",)).select(
         "page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of four of five documents."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    model = katz.fit(documents.where(fold("doc_id", 5) != 1))
+    return katz.score(documents, model).select(
+        "doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -20,15 +20,19 @@ def attach_by_key(rows: DataFrame, groups: DataFrame, key: str, size: str, sprea
     out by ``spread``. The result also has ``join_key``, by which it is
     partitioned: the key, or ``spread`` for rows of hot keys.
     """
+    if dict(groups.dtypes)[key] == "bigint":
+        # A dealt-out number may equal some key: no harm, as hot values go first.
+        own, dealt = F.col(key).cast("bigint"), F.xxhash64(spread)
+    else:
+        own, dealt = F.col(key).cast("string"), F.concat(F.lit("hot "), spread.cast("string"))
     added = [c for c in groups.columns if c != key]
     is_hot = F.col(size) > F.lit(total * HOT_SHARE)
     hot = groups.where(is_hot).select(
         F.col(key).alias("hot_key"), F.struct(*added).alias("hot_values"))
     cold = groups.where(~is_hot).select(
-        F.col(key).cast("string").alias("join_key"), F.struct(*added).alias("cold_values"))
+        own.alias("join_key"), F.struct(*added).alias("cold_values"))
     marked = rows.join(F.broadcast(hot), F.col(key) == F.col("hot_key"), "left").withColumn(
-        "join_key", F.when(F.col("hot_key").isNull(), F.col(key).cast("string"))
-        .otherwise(F.concat(F.lit("hot "), spread.cast("string"))))
+        "join_key", F.when(F.col("hot_key").isNull(), own).otherwise(dealt))
     values = F.coalesce("hot_values", "cold_values")
     return (marked.join(cold, "join_key", "left")
             .select("join_key", *[F.col(f"`{c}`") for c in rows.columns],
