@@ -37,7 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     found = rounds[-1].select("node", F.col("parent").alias("component"))
     for parents in reversed(rounds[:-1]):
         sizes = parents.groupBy("parent").agg(F.count("*").alias("nodes"))
-        above = sizes.join(found.withColumnRenamed("node", "parent"), "parent", "left")
+        # Written each time: it is read twice below, and the plan would double with each round.
+        above = sizes.join(found.withColumnRenamed("node", "parent"), "parent", "left").checkpoint()
         found = attach_by_key(parents.select("node", "parent"), above, "parent", "nodes",
                               F.col("node"), parents.count()).select(
             "node", F.coalesce("component", "parent").alias("component"))
