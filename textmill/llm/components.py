@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.joins import attach_by_key
@@ -13,23 +13,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node each node is connected with: ``node``, ``component``.
 
     ``links`` has the integer columns ``a`` and ``b``, in any order and with
-    repeats. Each round joins every node to its smallest neighbour and then
-    links the merged nodes, which at least halves the nodes that are left.
-    Nodes with a large share of all links are handled apart.
+    repeats. Each round merges every node into the first of its neighbours, in
+    the order of ids at first and then in a new random order each time, which
+    leaves a fixed share of the nodes at most even in long chains. Nodes with a
+    large share of all links are handled apart.
     """
     ensure_checkpoint_dir(links.sparkSession)
     links = links.where("a != b").select("a", "b").distinct().checkpoint()
-    rounds = []
+    rounds: list[DataFrame] = []
     while (count := links.count()):
+        def ranked(column: str, number: int = len(rounds)) -> Column:
+            rank = F.xxhash64(column, F.lit(number)) if number else F.col(column)
+            return F.struct(rank.alias("rank"), F.col(column).alias("id"))
+
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        parents = both.groupBy(F.col("a").alias("node")).agg(
-            F.least("node", F.min("b")).alias("parent"), F.count("*").alias("links")).checkpoint()
+        parents = both.groupBy("a").agg(F.min(ranked("b")).alias("first"), F.count("*").alias("links")).select(
+            F.col("a").alias("node"), F.least(ranked("a"), "first")["id"].alias("parent"), "links").checkpoint()
         rounds.append(parents)
-        for end in ("a", "b"):
+        for end, other in (("a", "b"), ("b", "a")):
             links = attach_by_key(links, parents.withColumnRenamed("node", end), end, "links",
-                                  F.xxhash64("a", "b"), 2 * count)
-            other = "b" if end == "a" else "a"
-            links = links.select(F.col("parent").alias(end), other)
+                                  F.xxhash64("a", "b"), 2 * count).select(F.col("parent").alias(end), other)
         links = links.where("a != b").distinct().checkpoint()
     if not rounds:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -41,4 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         found = attach_by_key(parents.select("node", "parent"), above, "parent", "nodes",
                               F.col("node"), parents.count()).select(
             "node", F.coalesce("component", "parent").alias("component"))
-    return found.checkpoint()
+    found = found.checkpoint()
+    smallest = found.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("nodes"))
+    return attach_by_key(found, smallest, "component", "nodes", F.col("node"), found.count()).select(
+        "node", F.col("smallest").alias("component")).checkpoint()
