@@ -38,9 +38,9 @@ def test_detection_examples(spark, profiles):
         [(1, "le chef recherche une équipe\tdescription"), (2, "le chef recherche une équipe\tdescription"),
          (3, "the manager is looking for a team"), (4, "12345 !!!"), (5, "")],
         "line_id bigint, line string")
-    detected = {r.line_id: r.lang for r in lang_ops.detect_language(lines, profiles, "line_id", "line").collect()}
+    detected = {r.line_id: r.lang for r in lang_ops.detect_language(lines, profiles, "line").collect()}
     assert detected == {1: "fr", 2: "fr", 3: "en", 4: "DetectorException", 5: "DetectorException"}
-    kept = lang_ops.separate_language(lang_ops.detect_language(lines, profiles, "line_id", "line"), "fr")
+    kept = lang_ops.separate_language(lang_ops.detect_language(lines, profiles, "line"), "fr")
     assert sorted((r.line_id, r.key) for r in kept.collect()) == [
         (1, "fr"), (2, "fr"), (4, "DetectorException"), (5, "DetectorException")]
 
@@ -74,11 +74,11 @@ def test_matches_duckdb(spark, request, which, name):
 
 @pytest.mark.parametrize("parts", [1, 7])
 def test_detection_does_not_depend_on_partitions(spark, sf_small, parts):
-    lines = spark.read.parquet(f"{sf_small}/ad_lines.parquet").select("line_id", "line")
+    lines = spark.read.parquet(f"{sf_small}/ad_lines.parquet").select("line")
     profiles = lang_ops.explode_language_profiles(spark.read.parquet(f"{sf_small}/lang_profiles.parquet"))
-    base = sorted(tuple(r) for r in lang_ops.detect_language(lines, profiles, "line_id", "line")
+    base = sorted(tuple(r) for r in lang_ops.detect_language(lines, profiles, "line")
                   .select("line_id", "lang").collect())
-    other = lang_ops.detect_language(lines.repartition(parts), profiles, "line_id", "line")
+    other = lang_ops.detect_language(lines.repartition(parts), profiles, "line")
     assert sorted(tuple(r) for r in other.select("line_id", "lang").collect()) == base
 
 
@@ -99,11 +99,11 @@ def test_repeated_keys_keep_every_copy(spark, profiles):
             (7, "le chef recherche une équipe"), (8, "the manager is looking for a team"), (9, "123")]
     df = spark.createDataFrame(rows, "record_id bigint, record string")
     got = sorted((r.record_id, r.lang) for r in
-                 lang_ops.detect_language(df, profiles, "record_id", "record", unique_keys=False).collect())
+                 lang_ops.detect_language(df, profiles, "record").collect())
     assert got == [(7, "fr"), (7, "fr"), (7, "fr"), (8, "en"), (9, "DetectorException")]
 
 
 def test_no_profiles_means_undetectable(spark, profiles):
     lines = spark.createDataFrame([(1, "le chef")], "line_id bigint, line string")
-    got = lang_ops.detect_language(lines, profiles.limit(0), "line_id", "line").collect()
+    got = lang_ops.detect_language(lines, profiles.limit(0), "line").collect()
     assert [(r.line_id, r.lang) for r in got] == [(1, "DetectorException")]

@@ -52,7 +52,7 @@ def test_clean_stream_restarts_exactly(spark, sf_small, tmp_path, arriving):
     _deliver(staged, arriving, {"part-001.parquet", "part-002.parquet"})
     jobs.clean_records_stream(spark, str(arriving), paths)
     got = jobs.read_stream_rows(spark, paths.output, jobs.RECORD_SCHEMA)
-    want = cleaning.clean_records(spark.read.parquet(f"{sf_small}/ad_records.parquet").select("record_id", "record"))
+    want = cleaning.clean_records(spark.read.parquet(f"{sf_small}/ad_records.parquet").select("record"))
     assert 0 < first < got.count()
     assert rows_of(got) == rows_of(want)
     texts = spark.read.text(f"{paths.output}/text").count()
@@ -69,7 +69,7 @@ def test_dedup_stream_emits_each_record_once(spark, sf_small, tmp_path, arriving
     _deliver(staged, arriving, {"part-001.parquet"})
     jobs.clean_records_stream(spark, str(arriving), paths, dedup=True)
     got = jobs.read_stream_rows(spark, paths.output, "record string")
-    raw = spark.read.parquet(f"{sf_small}/ad_records.parquet").select("record_id", "record")
+    raw = spark.read.parquet(f"{sf_small}/ad_records.parquet").select("record")
     want = cleaning.dedup_records(cleaning.clean_records(raw)).select("record")
     assert rows_of(got) == rows_of(want)
 
@@ -80,8 +80,8 @@ def test_language_stream_matches_batch(spark, sf_small, tmp_path, arriving):
     paths = _paths(tmp_path)
     jobs.separate_language_stream(spark, str(arriving), profiles, paths)
     got = jobs.read_stream_rows(spark, paths.output, "line_id bigint, key string, line string")
-    lines = spark.read.parquet(f"{sf_small}/ad_lines.parquet").select("line_id", "line")
-    detected = lang_ops.detect_language(lines, lang_ops.explode_language_profiles(profiles), "line_id", "line")
+    lines = spark.read.parquet(f"{sf_small}/ad_lines.parquet").select("line")
+    detected = lang_ops.detect_language(lines, lang_ops.explode_language_profiles(profiles), "line")
     want = lang_ops.separate_language(detected).select("line_id", "key", "line")
     assert rows_of(got) == rows_of(want)
 
@@ -97,5 +97,5 @@ def test_frequency_stream_counts_each_line_once(spark, sf_small, tmp_path, arriv
     _deliver(staged, arriving, {"part-002.parquet"})
     jobs.document_frequency_stream(spark, str(arriving), paths)
     got = jobs.current_document_frequency(spark, paths.output)
-    lines = spark.read.parquet(f"{sf_small}/ad_lines.parquet").select("line_id", "line")
+    lines = spark.read.parquet(f"{sf_small}/ad_lines.parquet").select("line")
     assert rows_of(got) == rows_of(document_frequency(parse_labeled_lines(lines)))

@@ -25,6 +25,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def lower_letters(c: Column | str) -> Column:
+    """Lower case, each character by itself.
+
+    ``lower`` alone looks at the context of a capital sigma and turns a dotted
+    capital I into two characters.
+    """
+    return F.lower(F.translate(_col(c), "İΣ", "iσ"))
+
+
 def normalize_text(c: Column | str) -> Column:
     """Escapes and non-letter runs become one space, TABs stay, lower case.
 
@@ -32,7 +41,7 @@ def normalize_text(c: Column | str) -> Column:
     """
     c = _col(c)
     no_escapes = F.regexp_replace(c, ESCAPE_PATTERN, " ")
-    return F.lower(F.regexp_replace(no_escapes, NON_LETTER_RUN, " "))
+    return lower_letters(F.regexp_replace(no_escapes, NON_LETTER_RUN, " "))
 
 
 def tab_fields(c: Column | str) -> Column:
@@ -75,7 +84,7 @@ def char_ngrams(tokens: Column | str, min_n: int = 3, max_n: int = 10) -> Column
 
 def letter_words(c: Column | str) -> Column:
     """Lower-cased maximal letter runs of a text."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(LETTER_RUN), 0)
+    return F.regexp_extract_all(lower_letters(c), F.lit(LETTER_RUN), 0)
 
 
 def profile_grams(c: Column | str, max_n: int = 3) -> Column:
@@ -97,19 +106,6 @@ def profile_grams(c: Column | str, max_n: int = 3) -> Column:
     return F.filter(grams, lambda g: g != F.lit(" "))
 
 
-def profile_gram_rows(rows: DataFrame, key_col: str, text_col: str, max_n: int = 3) -> DataFrame:
-    """``_key, gram``: one row per profile-gram occurrence of each text.
-
-    The same grams as :func:`profile_grams`, produced by generators instead of
-    nested higher-order functions, so the expansion stays in generated code.
-    """
-    words = (rows.select(F.col(key_col).alias("_key"),
-                         F.explode_outer(letter_words(text_col)).alias("_w"))
-                 .where(F.col("_w").isNotNull())
-                 .select("_key", F.concat(F.lit(" "), "_w", F.lit(" ")).alias("_p")))
-    return _substrings(words, ["_key"], "_p", 1, max_n).where(F.col("gram") != " ")
-
-
 def char_ngram_rows(docs: DataFrame, key_cols: list[str], text_col: str, min_n: int = 3,
                     max_n: int = 10) -> DataFrame:
     """``*key_cols, gram``: one row per within-word gram occurrence of each text.

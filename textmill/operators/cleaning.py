@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.functions.text import normalize_text, tab_fields
-from textmill.operators.layout import spread
 
 # Section labels the cleaning job keeps, as they read after normalisation.
 DEFAULT_SECTIONS = ("societe descriptif", "description", "profil recherche")
@@ -87,17 +86,19 @@ def filter_sections(records: DataFrame, sections: Sequence[str] = DEFAULT_SECTIO
 
 
 def clean_records(records: DataFrame, sections: Sequence[str] = DEFAULT_SECTIONS,
-                  record_col: str = "record", id_col: str = "record_id") -> DataFrame:
+                  record_col: str = "record", id_col: str = "record_id",
+                  extra_cols: Sequence[str] = ()) -> DataFrame:
     """The cleaning job: non-blank text and an accepted section label.
 
     One row per kept input row (no de-duplication): ``record_id, record``
-    with ``record`` the whole normalised string, trailing TABs included.
+    with ``record`` the whole normalised string, trailing TABs included, and
+    ``extra_cols`` as they are.
     """
     r = F.col(record_col)
     keep = _has_fields(r) & ~_blank_text(r) & _in_sections(r, sections)
-    return (spread(records).where(keep)
+    return (records.where(keep)
                    .select(F.col(id_col).alias("record_id"),
-                           normalize_text(record_col).alias("record")))
+                           normalize_text(record_col).alias("record"), *extra_cols))
 
 
 def dedup_records(cleaned: DataFrame) -> DataFrame:

@@ -7,29 +7,30 @@ where ``count`` is the language's count of the gram (0 when it lacks it) and
 ``total`` its total for grams of that length. The best score wins, ties to
 the smallest code; a line with no known gram is undetectable.
 
-Plan: the line grams are exploded next to their key only (never next to the
-text), joined to a per-gram score array (one entry per language) that is
-broadcast once its row count is checked, and summed per key. Partial
-aggregation collapses a line's grams inside its task, so the shuffle carries
-one small row per line. The scores are joined back to the input rows.
+Plan: one narrow pass. The JVM reduces each text to its lower-case letter words;
+Arrow batches of them are scored with NumPy against a sorted table of all known
+grams, which the tasks get once. No row is shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmill.functions.text import profile_gram_rows, profile_grams
-from textmill.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
-from textmill.operators.layout import cluster_by_key
+from pyspark.sql.types import StringType, StructField, StructType
+
+from textmill.functions.text import letter_words, profile_grams
+from textmill.session import ship_library
 
 UNDETECTABLE = "DetectorException"
 # Additive smoothing of a gram's relative frequency inside the log.
 SMOOTHING = 0.00005
-# More languages than this would not be a profile set but a data error.
-MAX_LANGUAGES = 10_000
 
 
 class ProfileError(ValueError):
@@ -110,69 +111,88 @@ def train_language_profiles(samples: DataFrame, lang_col: str = "lang",
                   .select("lang", "n", "gram", "count", F.col("total").cast("bigint")))
 
 
-def profile_languages(profile_grams_df: DataFrame) -> list[str]:
-    """Sorted language codes of a profile table (a small driver-side list)."""
-    langs = [r[0] for r in profile_grams_df.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()]
-    if len(langs) > MAX_LANGUAGES:
-        raise ProfileError(f"more than {MAX_LANGUAGES} languages in the profiles")
-    return sorted(langs)
-
-
-def gram_score_table(profile_grams_df: DataFrame, languages: list[str]) -> DataFrame:
-    """``gram, scores``: per known gram, its log score under each language."""
-    floor = math.log(SMOOTHING)
-    ratio = F.try_divide(F.col("count").cast("double"), F.col("total").cast("double"))
-    logp = F.log(F.lit(SMOOTHING) + F.coalesce(ratio, F.lit(0.0)))
-    per_gram = (profile_grams_df.select("gram", "lang", logp.alias("logp"))
-                .groupBy("gram")
-                .agg(F.map_from_entries(F.collect_list(F.struct("lang", "logp"))).alias("_m")))
-    lang_array = F.array(*[F.lit(x) for x in languages])
-    scores = F.transform(lang_array, lambda l: F.coalesce(F.element_at("_m", l), F.lit(floor)))
-    return per_gram.select("gram", scores.alias("scores"))
-
-
-def detect_language(rows: DataFrame, profile_grams_df: DataFrame, key_col: str,
-                    text_col: str, out_col: str = "lang", unique_keys: bool = True,
-                    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+@dataclass(frozen=True)
+class GramScores:
+    """Every known gram, packed into a sorted integer, and its log score under each language."""
+
+    languages: list[str]
+    grams: np.ndarray
+    scores: np.ndarray
+
+    def best(self, texts: list[str]) -> list[str]:
+        """The best language of each text of space-separated lower-case words."""
+        codes = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        row = np.cumsum(codes == 0) - (codes == 0)
+        totals = np.zeros((len(self.languages), len(texts)))
+        known = np.zeros(len(texts), bool)
+        packed = np.zeros(len(codes), np.int64)
+        for size in (1, 2, 3):
+            count = len(codes) - size + 1
+            if count < 1:
+                break
+            packed = packed[:count] | codes[size - 1:] << 21 * (size - 1)
+            # A gram lies in one text and one padded word: no end of text, no inner or lone space.
+            whole = codes[:count] != 0
+            for at in range(1, size):
+                whole &= codes[at:at + count] != 0
+            if size != 2:
+                whole &= codes[size // 2:size // 2 + count] != 32
+            place = np.minimum(np.searchsorted(self.grams, packed), len(self.grams) - 1)
+            hit = np.flatnonzero(whole & (self.grams[place] == packed))
+            known[row[hit]] = True
+            for total, scores in zip(totals, self.scores):
+                total += np.bincount(row[hit], scores[place[hit]], len(texts))
+        return [self.languages[i] if k else UNDETECTABLE for i, k in zip(totals.argmax(0), known)]
+
+
+def pack_gram(gram: str) -> int:
+    """A gram of up to three characters as one integer."""
+    return sum(ord(c) << 21 * i for i, c in enumerate(gram))
+
+
+def gram_scores(profile_grams_df: DataFrame) -> GramScores | None:
+    """The score table of a set of profiles; None if there is none.
+
+    Its size is that of the profiles, which grows with languages and their
+    grams and not with the texts.
+    """
+    rows = profile_grams_df.select("lang", "gram", "count", "total").collect()
+    if not rows:
+        return None
+    languages = sorted({r.lang for r in rows})
+    number = {lang: i for i, lang in enumerate(languages)}
+    packed = np.array([pack_gram(r.gram) for r in rows], np.int64)
+    grams, which = np.unique(packed, return_inverse=True)
+    scores = np.full((len(languages), len(grams)), math.log(SMOOTHING))
+    for r, gram in zip(rows, which.tolist()):
+        scores[number[r.lang], gram] = math.log(SMOOTHING + (r["count"] / r.total if r.total else 0.0))
+    return GramScores(languages, grams, scores)
+
+
+def detect_language(rows: DataFrame, profiles: DataFrame | GramScores | None, text_col: str,
+                    out_col: str = "lang") -> DataFrame:
     """Add ``out_col``: the best language of ``text_col``, or ``DetectorException``.
 
-    ``key_col`` identifies the text: rows sharing a key must be copies of the
-    same text. Every input row is returned, copies included; a row without a
-    key cannot be matched to its scores and is returned as undetectable.
-
-    With ``unique_keys`` the rows are hash-partitioned by key once and both
-    the per-key score aggregate and the join back reuse that shuffle. When
-    keys may repeat (re-delivered copies), one key could hold a large share of
-    the rows, so the distinct keys are scored instead (copies collapse
-    map-side before any shuffle) and the verdicts are joined back to every
-    row, where adaptive execution splits a skewed key.
+    ``profiles`` is a profile table or its score table; with none, and for
+    null texts, every row is undetectable.
     """
-    languages = profile_languages(profile_grams_df)
-    if not languages:
+    scores = gram_scores(profiles) if isinstance(profiles, DataFrame) else profiles
+    if scores is None:
         return rows.withColumn(out_col, F.lit(UNDETECTABLE))
-    table = gram_score_table(profile_grams_df, languages)
-    keyed_rows = rows.where(F.col(key_col).isNotNull())
-    if unique_keys:
-        # Filtering null keys up front keeps both uses of the clustered rows
-        # identical, so Spark shuffles the text only once.
-        scored_rows = keyed = cluster_by_key(keyed_rows, key_col)
-    else:
-        keyed = keyed_rows
-        scored_rows = keyed_rows.select(key_col, text_col).dropDuplicates([key_col])
-    grams = profile_gram_rows(scored_rows, key_col, text_col)
-    joined = grams.join(broadcast_if_small(table, broadcast_bytes), "gram")
-    sums = [F.sum(F.col("scores")[i]).alias(f"_s{i}") for i in range(len(languages))]
-    scored = joined.groupBy("_key").agg(*sums)
-    score_array = F.array(*[F.col(f"_s{i}") for i in range(len(languages))])
-    lang_array = F.array(*[F.lit(x) for x in languages])
-    best = F.element_at(lang_array, F.array_position(score_array, F.array_max(score_array)).cast("int"))
-    verdict = scored.select(F.col("_key"), best.alias("_best"))
-    out = keyed.join(verdict, keyed[key_col] == verdict["_key"], "left")
-    unkeyed = rows.where(F.col(key_col).isNull())
-    out = out.unionByName(unkeyed.withColumn("_key", F.lit(None).cast(rows.schema[key_col].dataType))
-                                 .withColumn("_best", F.lit(None).cast("string")))
-    return (out.withColumn(out_col, F.coalesce(F.col("_best"), F.lit(UNDETECTABLE)))
-               .drop("_key", "_best"))
+    spark = rows.sparkSession
+    ship_library(spark)
+    sent = spark.sparkContext.broadcast(scores)
+    words = F.concat(F.lit(" "), F.array_join(letter_words(text_col), " "), F.lit(" "))
+    staged = rows.withColumn("_words", F.coalesce(words, F.lit("")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = sent.value.best(batch.column(batch.num_columns - 1).to_pylist()) if batch.num_rows else []
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.string())], names)
+
+    schema = StructType([*rows.schema.fields, StructField(out_col, StringType())])
+    names = schema.names
+    return staged.mapInArrow(run, schema)
 
 
 def filter_language(detected: DataFrame, target: str = "fr", lang_col: str = "lang") -> DataFrame:

@@ -4,10 +4,6 @@
 per-key aggregate over exploded grams and the join of its result back to the
 rows both find the data already distributed by the key: the text crosses the
 network once instead of in a join shuffle plus an aggregate shuffle.
-
-``spread`` only acts on inputs that arrive in fewer partitions than the
-cluster runs tasks (a small file stored as one row group); large inputs are
-already split by the scan and are left untouched.
 """
 
 from __future__ import annotations
@@ -18,14 +14,3 @@ from pyspark.sql import DataFrame
 def cluster_by_key(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition by ``key`` (partition count from the session; AQE may coalesce)."""
     return df.repartition(key)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin into the default parallelism when the input has fewer partitions.
-
-    Streaming frames are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df

@@ -15,6 +15,7 @@ from textmill.operators import cleaning
 from textmill.session import fresh_dir
 from textmill.sinks.text_sinks import cleaned_record_lines, write_lines, write_records
 from textmill.sources.tables import read_table
+from textmill.sources.text_files import RECORD_DELIMITER, read_delimited_records, read_lines
 
 RECORD_COLUMNS = ["record_id", "record"]
 
@@ -56,6 +57,8 @@ FROM ({CLEAN_AD_RECORDS_SQL}) GROUP BY record"""
 
 EXPORT_CLEANED_TEXT_SQL = f"SELECT record AS line FROM ({CLEAN_AD_RECORDS_SQL})"
 
+CLEAN_DELIMITED_TEXT_SQL = f"SELECT record FROM ({CLEAN_AD_RECORDS_SQL})"
+
 CLEANING_REJECTS_SQL = _NORMALIZED_SQL + """
 SELECT record_id, raw AS record,
        CASE WHEN len(fields) = 0 THEN 'no_fields'
@@ -97,13 +100,33 @@ def filter_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_ad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept, normalised records; one row per kept input row."""
-    return cleaning.clean_records(_records(spark, data_dir))
+    """Write the kept, normalised records as text lines; one row per kept input row."""
+    records = _records(spark, data_dir)
+    clean_pipeline(spark, records, fresh_dir(spark, "cleaned-records"))
+    return cleaning.clean_records(records)
 
 
 def clean_ad_records_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct cleaned record once, with its first id and copy count."""
-    return cleaning.dedup_records(clean_ad_records(spark, data_dir))
+    records = _records(spark, data_dir)
+    clean_pipeline(spark, records, fresh_dir(spark, "distinct-records"), dedup=True)
+    return cleaning.dedup_records(cleaning.clean_records(records))
+
+
+def clean_delimited_text(spark: SparkSession, data_dir: str, delimiter: str = RECORD_DELIMITER,
+                         min_partitions: int | None = None) -> DataFrame:
+    """The cleaning job from text file to text file.
+
+    The raw records are first written as delimited text, the form in which
+    crawlers deliver them. These files are read, cleaned and written one
+    record a line, and the lines are read back.
+    """
+    delivered = fresh_dir(spark, "delivered-text")
+    (_records(spark, data_dir).where("record IS NOT NULL").select(F.col("record").alias("value"))
+     .write.option("lineSep", delimiter).text(delivered))
+    out = clean_pipeline(spark, read_delimited_records(spark, delivered, delimiter),
+                         fresh_dir(spark, "cleaned-text"))
+    return read_lines(spark, out, min_partitions).select(F.col("line").alias("record"))
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +140,7 @@ def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_cleaned_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines the cleaning job writes, read back from its text output."""
     out = fresh_dir(spark, "cleaned-text")
-    write_records(clean_ad_records(spark, data_dir), out)
+    write_records(cleaning.clean_records(_records(spark, data_dir)), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 

@@ -93,7 +93,7 @@ def _batch_dir(root: str, kind: str, batch_id: int) -> str:
 
 
 def clean_records_stream(spark: SparkSession, source_path: str, paths: StreamPaths,
-                         dedup: bool = False, files_per_trigger: int | None = 1,
+                         dedup: bool = False, files_per_trigger: int | None = None,
                          available_now: bool = True):
     """Clean raw ad sections as they arrive; append kept records as text lines.
 
@@ -120,19 +120,18 @@ def clean_records_stream(spark: SparkSession, source_path: str, paths: StreamPat
 
 def separate_language_stream(spark: SparkSession, source_path: str, profiles: DataFrame,
                              paths: StreamPaths, target: str = "fr",
-                             files_per_trigger: int | None = 1, available_now: bool = True):
+                             files_per_trigger: int | None = None, available_now: bool = True):
     """Language separation over arriving lines.
 
-    Profiles are validated and exploded once at start and cached; each
+    Profiles are validated and turned into their score table once at start; each
     micro-batch writes ``key<TAB>line`` text to ``<output>/<target>/batch=N``
     and ``line_id, key, line`` rows to ``<output>/rows/batch=N``.
     """
-    profile_grams = lang_ops.explode_language_profiles(profiles).persist()
-    profile_grams.count()
+    scores = lang_ops.gram_scores(lang_ops.explode_language_profiles(profiles))
     lines = _source(spark, source_path, LINE_SCHEMA, files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        detected = lang_ops.detect_language(batch, profile_grams, "line_id", "line")
+        detected = lang_ops.detect_language(batch, scores, "line")
         kept = lang_ops.separate_language(detected, target).select("line_id", "key", "line").persist()
         kept.select(F.concat_ws(TAB, "key", "line").alias("value")).write.mode("overwrite").text(
             _batch_dir(paths.output, target, batch_id))
@@ -143,7 +142,7 @@ def separate_language_stream(spark: SparkSession, source_path: str, profiles: Da
 
 
 def document_frequency_stream(spark: SparkSession, source_path: str, paths: StreamPaths,
-                              files_per_trigger: int | None = 1, available_now: bool = True):
+                              files_per_trigger: int | None = None, available_now: bool = True):
     """Running gram document frequencies of arriving labelled lines.
 
     The counts live in the query's checkpointed state; every batch writes the
