@@ -64,7 +64,7 @@ def test_automaton_finds_the_longest_known_run():
     runs = {tuple(s[a:b]) for s in sequences for a in range(12) for b in range(a + 1, 13)}
     text = [draw.randint(0, 4) for _ in range(400)]
     for at, (_, length) in enumerate(licences.SuffixAutomaton(sequences).read(text)):
-        best = max((n for n in range(1, 13) if tuple(text[max(0, at + 1 - n):at + 1]) in runs), default=0)
+        best = max((n for n in range(1, min(12, at + 1) + 1) if tuple(text[at + 1 - n:at + 1]) in runs), default=0)
         assert length == best
 
 

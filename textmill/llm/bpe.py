@@ -119,7 +119,7 @@ class Vocabulary:
 
     def merge_together(self, words: Sequence[bytes]) -> list[list[int]]:
         """``merge`` for many words at once: each pass does the next merge of every word."""
-        lengths = np.array([len(w) for w in words])
+        lengths = np.array([len(w) for w in words], np.int64)
         tokens = np.array(self.byte_ids)[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), lengths)
         done: list[list[int]] = [[]] * len(words)
