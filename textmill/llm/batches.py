@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from textmill.session import ship_library
 
 # Text that one call of a worker sees; a single longer text is passed alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def quoted(name: str) -> str:
@@ -28,8 +28,8 @@ def others(df: DataFrame, taken: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in names]
 
 
-def slices(batch: pa.RecordBatch, position: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch where the column at ``position`` passes ``SLICE_BYTES``.
+def slices(batch: pa.RecordBatch, position: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where the column at ``position`` passes ``limit`` bytes.
 
     The column holds texts, arrays, or structs whose first field does.
     """
@@ -44,7 +44,7 @@ def slices(batch: pa.RecordBatch, position: int) -> Iterator[pa.RecordBatch]:
     start = 0
     while start < batch.num_rows:
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
 

@@ -27,7 +27,7 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 # Distinct pieces of text whose encoding a Python worker remembers; then it starts afresh.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 200_000
 
 # Longer words, in bytes, are merged at once, one by one, in time that stays near their length.
 LONG_WORD = 64
@@ -43,6 +43,15 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def spellings(source: str) -> list[bytes]:
+    """What each token id spells, from the JSON text of a vocabulary file."""
+    spec, letters = json.loads(source), byte_letters()
+    special = {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
+    plain = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items() if i not in special}
+    found = plain | special
+    return [found.get(i, b"") for i in range(1 + max(found))]
+
+
 class Vocabulary:
     """Tokens and merges of one byte-level BPE vocabulary file (its JSON text)."""
 
@@ -53,11 +62,6 @@ class Vocabulary:
         spelled = {t: bytes(letters[c] for c in t) for t in ids}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.size = 1 + max([*ids.values(), *self.special.values()])
-        self.spelling = [b""] * self.size
-        for token, number in ids.items():
-            self.spelling[number] = spelled[token]
-        for token, number in self.special.items():
-            self.spelling[number] = token.encode()
         self.byte_ids = [0] * 256
         for token, number in ids.items():
             if len(spelled[token]) == 1:
@@ -371,7 +375,7 @@ def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", text: str = "d
     source = _send(df.sparkSession, vocabulary_path)
 
     def make_worker():
-        spelling = pa.array([*_loaded(source).vocabulary.spelling, b""], pa.large_binary())
+        spelling = pa.array([*spellings(source.value[1]), b""], pa.large_binary())
         unknown = len(spelling) - 1
 
         def worker(arrays: pa.Array) -> list[pa.Array]:

@@ -29,6 +29,9 @@ from textmill.session import fresh_dir, ship_library
 # Pairs seen more often than this are not discounted.
 RELIABLE = 5
 
+# Text whose words or pairs are counted at once before they are sent on.
+COUNTED_BYTES = 8 << 20
+
 # Words are what stands between ASCII white space; A-Z are lower-cased.
 LETTERS = ascii_lowered(lambda b: b != 32 and not 9 <= b <= 13)
 LETTERS[0] = 255
@@ -71,7 +74,7 @@ def _counted(texts: DataFrame, pairs: bool) -> DataFrame:
     """Words, or pairs with both words, and how often each batch has them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, COUNTED_BYTES):
                 _, word, before = _tokens(part.column(0))
                 keys = _pair(before, word) if pairs else word
                 found, first, count = np.unique(keys, return_index=True, return_counts=True)
