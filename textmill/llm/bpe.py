@@ -27,7 +27,7 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 # Distinct pieces of text whose encoding a Python worker remembers; then it starts afresh.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 350_000
 
 # Longer words, in bytes, are merged at once, one by one, in time that stays near their length.
 LONG_WORD = 64
@@ -268,6 +268,8 @@ class Encoder:
 
     def split(self, text: str) -> list[str]:
         """The words of a text; names of special tokens are words of their own."""
+        if text.removeprefix(" ").isalpha():
+            return [text]
         if self.special is None or not self.special.search(text):
             return self.words.findall(text)
         out: list[str] = []
