@@ -91,3 +91,19 @@ def test_delimited_records_round_trip(spark, tmp_path):
 def test_matches_duckdb(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(cj, name)(spark, data_dir), duck(data_dir), getattr(cj, name.upper() + "_SQL"))
+
+
+def test_capitals_are_lowered_one_by_one(spark):
+    # Made-up records with letters whose lower case depends on context or length.
+    rows = [(1, "ΟΔΟΣ 1\tDESCRİPTİON"), (2, "İstanbul\tdescription")]
+    df = spark.createDataFrame(rows, "record_id bigint, record string")
+    once = cleaning.clean_records(df)
+    assert {r.record_id: r.record for r in once.collect()} == {1: "οδοσ \tdescription", 2: "istanbul\tdescription"}
+    assert sorted(r.record for r in cleaning.clean_records(once).collect()) == sorted(
+        r.record for r in once.collect())
+
+
+def test_delimited_text_cleans_to_the_same_records(spark, sf_small):
+    got = cj.clean_delimited_text(spark, sf_small, min_partitions=3)
+    want = cj.clean_ad_records(spark, sf_small).select("record")
+    assert sorted(r.record for r in got.collect()) == sorted(r.record for r in want.collect())

@@ -214,3 +214,25 @@ def test_extra_sweep_keeps_counts_consistent(spark, planted):
     plain = lt.perplexity_with_sweep(start, model).collect()[0]
     repeat = lt.perplexity_with_sweep(start, model, repeat_counting=True).collect()[0]
     assert plain.n_tokens == repeat.n_tokens == 8000 and repeat.perplexity <= plain.perplexity
+
+
+def test_documents_without_known_terms_stay_at_every_model_size(spark):
+    # Made-up documents; the second has only terms that the model never saw.
+    docs = spark.createDataFrame([(1, 1, [0, 1, 1]), (2, 2, [90]), (3, 3, [2, 0])],
+                                 "line_id bigint, doc_id bigint, terms array<int>")
+    model = lt.train_lda(docs.where("line_id != 2"), 2, total_iter=2, burn_in=1).model
+    for limit in (0, lt.DEFAULT_MAX_DENSE_BYTES):
+        assert lt.infer_topics(docs, model, max_dense_bytes=limit).count() == 3
+        assert lt.warm_start(docs, model, max_dense_bytes=limit).count() == 3
+
+
+def test_a_run_resumes_under_another_memory_limit(spark, tmp_path):
+    docs = spark.createDataFrame([(i, i, [i % 3, 1, 2]) for i in range(9)],
+                                 "line_id bigint, doc_id bigint, terms array<int>")
+    args = dict(num_topics=2, total_iter=4, burn_in=1, snapshot_every=2)
+    whole = lt.train_lda(docs, **args).model.counts.orderBy("topic", "term_id").collect()
+    with pytest.raises(lt.TrainingInterrupted):
+        lt.train_lda(docs, **args, run_dir=str(tmp_path / "run"), stop_after=2)
+    resumed = lt.resume_lda(spark, str(tmp_path / "run"), max_dense_bytes=0)
+    assert resumed.model.counts.orderBy("topic", "term_id").collect() == whole
+    assert len(list((tmp_path / "run" / "state").iterdir())) <= 2
