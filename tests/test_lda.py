@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,3 +237,28 @@ def test_a_run_resumes_under_another_memory_limit(spark, tmp_path):
     resumed = lt.resume_lda(spark, str(tmp_path / "run"), max_dense_bytes=0)
     assert resumed.model.counts.orderBy("topic", "term_id").collect() == whole
     assert len(list((tmp_path / "run" / "state").iterdir())) <= 2
+
+
+def test_samplers_do_not_depend_on_how_documents_are_batched():
+    rng = np.random.default_rng(5)
+    terms = [rng.integers(0, 9, n).tolist() for n in (4, 0, 30, 1, 12, 7)]
+    topics = [rng.integers(0, 3, len(t)).tolist() for t in terms]
+    counts = np.zeros((9, 3))
+    for t, z in zip(sum(terms, []), sum(topics, [])):
+        counts[t, z] += 1
+    table = pa.RecordBatch.from_arrays(
+        [pa.array(range(6), pa.int64()), pa.array(range(6), pa.int64()),
+         pa.array(terms, pa.list_(pa.int32())), pa.array(topics, pa.list_(pa.int32())),
+         # As after the join with a model that is too large to send whole.
+         pa.array([[{"term_id": w, "nkw": counts[w].tolist()} for w in sorted(set(t))] for t in terms],
+                  pa.list_(pa.struct([("term_id", pa.int32()), ("nkw", pa.list_(pa.float64()))])))],
+        names=["line_id", "doc_id", "terms", "topics", "slices"])
+    parts = list(ls.bounded([table], 3, max_bytes=15 * 3 * 8))
+    assert [p.num_rows for p in parts] == [2, 1, 1, 1, 1]
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([table]))
+
+    for sample, more in ((ls.sweep_batches, (2,)), (ls.infer_batches, (6, 2)),
+                         (ls.resample_batches, ())):
+        whole, cut = (pa.Table.from_batches(sample(iter(given), None, counts.sum(0), 0.1, 0.01, 9, 7, *more))
+                      for given in ([table], parts))
+        assert whole.to_pylist() == cut.to_pylist()
