@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,24 @@ def test_near_copies_are_classed_as_by_brute_force(spark, corpus):
     assert near_dedup.near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_copies_of_one_text_are_one_class_whatever_its_id(spark, monkeypatch):
+    draw = random.Random(5)
+    base = words(draw, 300)
+    copies = []
+    for i in range(60):
+        copy = list(base)
+        for at in draw.sample(range(0, 300, 6), 5):
+            copy[at] = f"edit{i}"
+        copies.append(copy)
+    numbered = [near_dedup.words_of(pa.array([" ".join(c)]))[0] for c in [base, *copies]]
+    assert all(near_dedup.similar(numbered[0], n) for n in numbered[1:])
+    assert not any(near_dedup.similar(a, b) for a, b in itertools.combinations(numbered[1:9], 2))
+    rows = [(i, " ".join(c)) for i, c in enumerate([*copies, base])]
+    monkeypatch.setattr(near_dedup, "BLOCK_WORDS", 6000)
+    got = near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.class_id, r.class_size) for r in got} == {(0, 61)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, i) for i in range(51, 90)] + [(7, 7), (91, 90)]
     got = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()

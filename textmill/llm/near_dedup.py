@@ -6,6 +6,10 @@ smallest hashes and keeps them in the order of the text; texts that agree on
 one such pick are candidates. Since the order counts, a pick tells of edit
 similarity, not only of shared words. Candidates are then aligned word by word
 within the band that the threshold allows.
+
+Each text is compared with the first one of its bucket, which joins most
+copies. Where that leaves a bucket in several parts, all pairs across the parts
+are compared, so that every two candidates are either compared or connected.
 """
 
 from __future__ import annotations
@@ -38,6 +42,9 @@ SIMILARITY = 0.8
 PICKS = 20
 PICKED = 3
 
+# Words that a block of texts holds on average when a large bucket is compared pair by pair.
+BLOCK_WORDS = 250_000
+
 LETTERS = ascii_lowered(lambda b: b >= 128 or chr(b).isalnum())
 SIGNS = ascii_lowered(lambda b: b > 32)
 
@@ -184,6 +191,84 @@ def _verified(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFram
     return both.mapInArrow(run, "leader bigint, member bigint, linked boolean")
 
 
+def links_across(members: np.ndarray, parts: np.ndarray, blocks: np.ndarray, picks: np.ndarray,
+                 texts: list[np.ndarray], pick: int, similarity: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Links that connect similar texts of one bucket which are in different ``parts``.
+
+    ``texts`` are word hashes. With texts of two ``blocks``, only pairs of one
+    from each are compared. Texts that agree on several picks are compared in
+    the bucket of the first. Pairs that links found here connect are passed over.
+    """
+    sets = [np.unique(shingles(t)) for t in texts]
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    members, parts, blocks, picks = members[order], parts[order].copy(), blocks[order], picks[order]
+    texts, sets = [texts[i] for i in order], [sets[i] for i in order]
+    sizes = np.array([len(s) for s in sets])
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sets = np.split(numbers, np.cumsum(sizes)[:-1])
+    two_blocks = blocks.min() != blocks.max()
+    marked = np.zeros(len(numbers), np.int32)
+    links = []
+    for i in range(len(sets) - 1):
+        # Sets of a size that similar ones can have.
+        end = np.searchsorted(sizes * similarity, sizes[i], side="right")
+        others = np.arange(i + 1, max(end, i + 1))
+        others = others[parts[others] != parts[i]]
+        if two_blocks:
+            others = others[blocks[others] != blocks[i]]
+        if len(others):
+            first = (picks[others] == picks[i]).argmax(axis=1)
+            others = others[picks[i][first] == pick]
+        if not len(others):
+            continue
+        marked[sets[i]] = 1
+        begins = np.cumsum(sizes[others]) - sizes[others]
+        shared = np.add.reduceat(marked[np.concatenate([sets[o] for o in others])], begins)
+        marked[sets[i]] = 0
+        for o in others[shared >= similarity * (sizes[i] + sizes[others] - shared)].tolist():
+            if parts[o] != parts[i] and similar(texts[i], texts[o], similarity):
+                links.append((int(members[i]), int(members[o])))
+                parts[parts == parts[o]] = parts[i]
+    return links
+
+
+def _compared_across(candidates: DataFrame, classes: DataFrame, texts: DataFrame, words: DataFrame,
+                     total: int, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between the parts into which ``classes`` leave the buckets.
+
+    ``candidates`` are the members of each bucket but its leader, with which
+    all of them have been compared.
+    """
+    placed = candidates.join(classes.withColumnRenamed("node", "member"), "member", "left").select(
+        "pick", "member", "length", F.coalesce("component", "member").alias("part")).checkpoint()
+    parted = placed.groupBy("pick").agg(
+        F.count("*").alias("members"), F.min("part").alias("first"), F.max("part").alias("last"),
+        F.ceil(F.sum("length") / BLOCK_WORDS).cast("int").alias("blocks")).where("first != last").select(
+        "pick", "members", "blocks")
+    # Each block meets every block of its bucket, itself included, in a group of its own.
+    rows = attach_by_key(placed, parted, "pick", "members", F.col("member"), total).where(
+        "blocks IS NOT NULL").withColumn("block", F.expr("CAST(pmod(xxhash64(member), blocks) AS int)")).select(
+        "pick", "member", "part", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    rows = (rows.join(texts.select("member", "picks"), "member")
+            .join(words.withColumnRenamed("doc_id", "member"), "member")
+            .select("pick", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "member", "part", "block", "picks", "words"))
+
+    def run(group: pa.Table) -> pa.Table:
+        links = []
+        blocks = group["block"].to_numpy()
+        # In a group of two blocks one may be empty; its pairs belong to the other's own group.
+        if group["low"][0] == group["high"][0] or blocks.min() != blocks.max():
+            picks = group["picks"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+            links = links_across(group["member"].to_numpy(), group["part"].to_numpy(), blocks, picks,
+                                 [w.values.to_numpy().view(np.uint64) for w in group["words"]],
+                                 group["pick"][0].as_py(), similarity)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
+
+    return rows.groupBy("pick", "low", "high").applyInArrow(run, "a bigint, b bigint")
+
+
 def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicates of each document: ``doc_id``, ``class_id``, ``class_size``.
@@ -208,37 +293,27 @@ def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: s
         F.min("doc_id").alias("member"), F.count("*").alias("copies"),
         F.first("length").alias("length"), F.first("picks").alias("picks")).checkpoint()
     buckets = texts.select("member", "length", F.explode("picks").alias("pick")).checkpoint()
-    words, links = None, None
-    while True:
-        # Within a bucket each text is compared with one leader; those unlike it choose again.
-        leaders = (buckets.groupBy("pick").agg(F.min("member").alias("leader"), F.count("*").alias("members"),
-                                               F.min_by("length", "member").alias("leader_length"))
-                   .where("members > 1"))
-        candidates = attach_by_key(buckets, leaders, "pick", "members", F.col("member"), total * PICKS).where(
-            "leader IS NOT NULL AND leader != member").select("pick", "member", "length", "leader",
-                                                              "leader_length").checkpoint()
-        pairs = candidates.where(
-            F.least("length", "leader_length") + SHINGLE_WORDS
-            >= similarity * F.greatest("length", "leader_length")).select("leader", "member").distinct()
-        if links is not None:
-            pairs = pairs.join(links.select("leader", "member"), ["leader", "member"], "left_anti")
-        pairs = pairs.checkpoint()
-        if words is None:
-            # Only texts with a candidate are read again.
-            named = buckets.join(leaders.select("pick"), "pick", "left_semi").select(
-                F.col("member").alias("doc_id")).distinct()
-            at = fresh_dir(spark, "candidate-words")
-            _word_arrays(docs.join(broadcast_if_small(named), "doc_id", "left_semi")
-                         ).write.parquet(at)
-            words = spark.read.parquet(at)
-        found = _verified(pairs, words, similarity).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        if not found.where("linked").head(1):
-            break
-        failed = candidates.join(links.where("linked"), ["leader", "member"], "left_anti")
-        buckets = failed.select("member", "length", "pick").checkpoint()
-    classes = connected_components(links.where("linked").select(
-        F.col("leader").alias("a"), F.col("member").alias("b")))
+    leaders = (buckets.groupBy("pick").agg(F.min("member").alias("leader"), F.count("*").alias("members"),
+                                           F.min_by("length", "member").alias("leader_length"))
+               .where("members > 1"))
+    candidates = attach_by_key(buckets, leaders, "pick", "members", F.col("member"), total * PICKS).where(
+        "leader IS NOT NULL AND leader != member").select("pick", "member", "length", "leader",
+                                                          "leader_length").checkpoint()
+    pairs = candidates.where(
+        F.least("length", "leader_length") + SHINGLE_WORDS
+        >= similarity * F.greatest("length", "leader_length")).select("leader", "member").distinct().checkpoint()
+    # Only texts with a candidate are read again.
+    named = candidates.select(F.explode(F.array("member", "leader")).alias("doc_id")).distinct()
+    at = fresh_dir(spark, "candidate-words")
+    _word_arrays(docs.join(broadcast_if_small(named), "doc_id", "left_semi")).write.parquet(at)
+    words = spark.read.parquet(at)
+    links = _verified(pairs, words, similarity).where("linked").select(
+        F.col("leader").alias("a"), F.col("member").alias("b")).checkpoint()
+    classes = connected_components(links)
+    across = _compared_across(candidates, classes, texts, words, total * PICKS, similarity).checkpoint()
+    if across.head(1):
+        classes = connected_components(across.unionByName(classes.select(
+            F.col("node").alias("a"), F.col("component").alias("b"))))
     named = texts.join(classes.withColumnRenamed("node", "member"), "member", "left").select(
         F.hex("digest").alias("digest"), "copies", F.coalesce("component", "member").alias("class_id"))
     sizes = named.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
