@@ -102,3 +102,10 @@ def test_languages_are_told_apart(spark, odd):
     assert found[None] == found[""] == found["!!!"] == ("und", 0) and found["a"][0] != "und"
     assert language_id.fit(df.limit(0)) is None
     assert {r.lang_pred for r in language_id.identify(df, None).collect()} == {"und"}
+
+
+def test_template_text_is_left_out_within_an_article(spark):
+    pages = [(i, "http://h/", f"<article class='post'><p>text {i}</p><div class='x1'><p>Read our app</p></div>"
+                              f"<p>more {i}</p></article>") for i in range(8)]
+    got = html_template.extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert all(r.text == f"text {r.page_id}\nmore {r.page_id}" for r in got)

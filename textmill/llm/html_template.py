@@ -4,7 +4,8 @@ A page is read as tokens: elements with the path that leads to them, and
 blocks of text with theirs. Tokens that occur equally often in each of a
 host's pages share an occurrence vector and form an equivalence class. Classes
 found in many pages are the host's template; their paths nest them into one
-another. What lies between is a slot, and the slots of the article are its text.
+another. What lies between is a slot. Tags and class names only tell which of the slots
+are the article's; its text is what stands there.
 """
 
 from __future__ import annotations
@@ -112,14 +113,13 @@ def token(path: str, text: str) -> int:
 def article_text(page: str, template: set[int]) -> str:
     """The article's blocks, one a line.
 
-    If the page marks an article, its text is what stands there. Else it is
-    every slot of the page: all blocks that are not part of the template.
+    They are the slots, the blocks that are not part of the template, of the
+    marked article, or of the whole page if it marks none.
     """
-    found = [(path, text, article) for path, text, article, aside in blocks(page) if text and not aside]
-    if any(article for _, _, article in found):
-        return "\n".join(text for _, text, article in found if article)
-    slots = [text for path, text, _ in found if token(path, text) not in template]
-    # A host that repeats one page has no slots; then the page itself is the text.
+    found = [(token(path, text), text, article) for path, text, article, aside in blocks(page) if text and not aside]
+    found = [b for b in found if b[2]] or found
+    slots = [text for number, text, _ in found if number not in template]
+    # A host that repeats one article has no slots in it; then all of it is the text.
     return "\n".join(slots or [text for _, text, _ in found])
 
 
