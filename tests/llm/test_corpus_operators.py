@@ -51,6 +51,13 @@ def test_exact_copies_across_batches(spark, corpus):
     assert exact_dedup.deduplicate(df.limit(0), index).count() == 0
 
 
+def test_rows_without_or_with_one_id_keep_every_text(spark):
+    rows = [(None, "a"), (None, "b"), (None, "b"), (7, "c"), (7, "d"), (7, "d")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = exact_dedup.deduplicate(df, exact_dedup.create_index(spark, buckets=2)).where("kept").collect()
+    assert sorted(r.text for r in kept) == ["a", "b", "c", "d"]
+
+
 def test_near_copies_are_classed_as_by_brute_force(spark, corpus):
     def shingled(text):
         found = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split() or list(text or "")

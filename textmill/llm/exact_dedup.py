@@ -88,6 +88,6 @@ def deduplicate(df: DataFrame, index: str, doc_id: str = "doc_id", text: str = "
     marked = attach_by_key(rows, groups, "text_sha256", "group_size",
                            F.coalesce(number, F.lit(-1)), total)
     stands = F.col("is_new") & number.eqNullSafe(F.col("keep_id"))
-    repeats = Window.partitionBy("join_key", stands).orderBy(F.lit(1))
+    repeats = Window.partitionBy("join_key", "text_sha256", stands).orderBy(F.lit(1))
     marked = marked.withColumn("kept", stands & (F.row_number().over(repeats) == 1))
     return marked.select(*[F.col(quoted(c)) for c in others(df, MARKS)], *MARKS)
