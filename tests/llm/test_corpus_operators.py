@@ -112,6 +112,20 @@ def test_benchmark_items_are_found_with_replaced_words(spark):
     assert sorted((r.doc_id, r.item_id, r.at_word) for r in found) == [(1, 10, 50), (2, 10, 0)]
 
 
+def test_parts_of_benchmark_items_and_short_ones_are_found(spark):
+    draw = random.Random(9)
+    item, long, short = words(draw, 30), words(draw, 200), ["one", "short", "item"]
+    around = lambda part: " ".join(words(draw, 40) + part + words(draw, 40))
+    docs = [(1, around(long[100:])), (2, around(item[:15] + ["added"] + item[15:])), (3, around(item[:14] + item[15:])),
+            (4, around(short)), (5, around(short[:2])), (6, "One short item!"), (7, around(long[50:62]))]
+    items = [(10, " ".join(item)), (11, " ".join(long)), (12, " ".join(short))]
+    found = decontaminate.find_benchmark_passages(
+        spark.createDataFrame(docs, "doc_id bigint, text string"),
+        spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 11), (2, 10), (3, 10), (4, 12), (6, 12)]
+    assert {r.doc_id: r.at_word for r in found} == {1: 140, 2: 40, 3: 40, 4: 40, 6: 0}
+
+
 def test_backoff_model_is_normalised_and_scores_texts(spark):
     texts = [(i, t) for i, t in enumerate(["a b a c", "A b", "b a b d", None, "c c a b", "d a"])]
     model = katz.fit(spark.createDataFrame(texts, "doc_id bigint, text string"))
