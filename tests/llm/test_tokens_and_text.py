@@ -109,3 +109,12 @@ def test_template_text_is_left_out_within_an_article(spark):
                               f"<p>more {i}</p></article>") for i in range(8)]
     got = html_template.extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
     assert all(r.text == f"text {r.page_id}\nmore {r.page_id}" for r in got)
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><article><p>text</p></article>", "<body class='sidebar'><article><p>text</p></article>",
+    "<article class='post has-comments'><p>text</p><div class='comments'>no</div></article>",
+    "<div class='widget'><main class='search'><p>text</p></main></div><div class='menu'>no</div>",
+    "<body class='no-sidebar'><p>text</p><div class='sidebar'>no</div>"])
+def test_names_around_an_article_do_not_exclude_it(page):
+    assert html_template.article_text(page, set()) == "text"

@@ -46,7 +46,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "
 UNNESTED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 HOLDS_UNNESTED = {"ul", "ol", "dl", "table", "select", "div", "section", "article", "blockquote"}
 
-# Elements, and words in class, id or role, that never hold article text.
+# Elements, and whole names in class, id or role, that hold no article text beside or inside
+# an article. On the page, the article itself or what is around it they say nothing of its text.
 ASIDE_ELEMENTS = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
                "comments", "consent", "cookie", "cookies", "footer", "login", "menu", "modal", "nav", "navbar",
@@ -61,16 +62,16 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     Text is decoded, with each run of white space as one space; inline
     elements and line breaks do not end a block.
     """
-    # Open elements: name, path, in article, aside.
-    opened: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Open elements: name, path, in article, aside by an element, aside by a name.
+    opened: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
     text: list[str] = []
 
     def block() -> Iterator[tuple[str, str, bool, bool]]:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            _, path, article, aside = opened[-1]
-            yield path, joined, article, aside
+            _, path, article, aside, named = opened[-1]
+            yield path, joined, article, aside or named
 
     for piece in PIECES.finditer(page):
         if piece["text"]:
@@ -96,12 +97,17 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                     break
                 if names[at] in HOLDS_UNNESTED:
                     break
-        words = [w for v in NAMES.findall(piece["attributes"]) for w in re.split(r"[^a-z0-9]+", v.lower()) if w]
-        _, path, article, aside = opened[-1]
-        aside = (aside or name in ASIDE_ELEMENTS or not ASIDE_WORDS.isdisjoint(words)
-                 or not article and (name == "header" or "header" in words))
-        opened.append((name, f"{path}/{'.'.join([name, *words])}", article or name in ARTICLE, aside))
-        yield opened[-1][1], "", opened[-1][2], opened[-1][3]
+        values = [v.strip("\"'").lower() for v in NAMES.findall(piece["attributes"])]
+        words = [w for v in values for w in re.split(r"[^a-z0-9]+", v) if w]
+        _, path, article, aside, named = opened[-1]
+        aside = aside or name in ASIDE_ELEMENTS or not article and name == "header"
+        if name in ARTICLE and not article:
+            named = False
+        elif name not in ("html", "body"):
+            whole = {w for v in values for w in v.split()}
+            named = named or not ASIDE_WORDS.isdisjoint(whole) or not article and "header" in whole
+        opened.append((name, f"{path}/{'.'.join([name, *words])}", article or name in ARTICLE, aside, named))
+        yield opened[-1][1], "", opened[-1][2], aside or named
     yield from block()
 
 
