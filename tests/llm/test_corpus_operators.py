@@ -92,6 +92,19 @@ def test_copies_of_one_text_are_one_class_whatever_its_id(spark, monkeypatch):
     assert {(r.class_id, r.class_size) for r in got} == {(0, 61)}
 
 
+def test_copies_among_unlike_texts_with_the_same_passages_are_found(spark):
+    draw = random.Random(6)
+    base = words(draw, 300)
+    texts = []
+    for i, edits in enumerate([*[9] * 40, 0, 2]):
+        text = list(base)
+        for at in draw.sample(range(0, 300, 6), edits):
+            text[at] = f"edit{i}"
+        texts.append((i, " ".join(text)))
+    got = near_dedup.near_duplicate_classes(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {**{i: i for i in range(41)}, 41: 40}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, i) for i in range(51, 90)] + [(7, 7), (91, 90)]
     got = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
