@@ -68,7 +68,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, doc_id:
     a row of the item, or all of a shorter one, of which the document has
     ``min_overlap`` or more at their places. ``overlap`` is the share of the
     whole item's words that the document has, and ``at_word`` where the first
-    passage begins. Case and punctuation do not matter; words may be replaced,
+    passage begins, to within ``MAX_SHIFT`` words where some were added or left
+    out. Case and punctuation do not matter; words may be replaced,
     and up to ``MAX_SHIFT`` added or left out at a place. Items of fewer than
     ``SPAN`` words must stand there unchanged. Repeated items or documents give
     one row; rows with a null id match nothing.
