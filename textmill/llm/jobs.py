@@ -12,8 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import (bpe, decontaminate, exact_dedup, html_template, katz, language_id, licences,
-                          near_dedup, quality)
+from textmill.llm import (bpe, decontaminate, exact_dedup, filter_audit, html_template, katz, language_id,
+                          licences, near_dedup, quality, rank_bpe, vector_codes)
+from textmill.operators.joins import broadcast_if_small
+from textmill.session import fresh_dir
 from textmill.sources.tables import read_table
 
 # A document whose quality score is lower is rejected.
@@ -30,6 +32,11 @@ def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def rank_file() -> str:
+    """The same vocabulary as a file of ranks."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality with rules learned from four of five labelled ones."""
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
@@ -105,3 +112,33 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return katz.score(documents, model).select(
         "doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def rank_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids by ranks and of the bytes that they spell."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    encoded = rank_bpe.encode(documents, rank_file(), drop=["text"])
+    listed = encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                            F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
+                            .alias("ids_sha256"), "ids")
+    return rank_bpe.decode(listed, rank_file(), drop=["ids"]).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
+    return filter_audit.audit_orders(filter_audit.filter_cells(documents, labels))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short code for every embedding, with its error and the error of all with its label."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
+    books = vector_codes.fit(vectors)
+    folder = fresh_dir(spark, "vector-codes")
+    vector_codes.encode(vectors, books, drop=("embedding",)).write.parquet(folder)
+    coded = spark.read.parquet(folder)
+    sums = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(broadcast_if_small(sums), F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
