@@ -73,6 +73,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/textmill-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in ``parent`` whose write has finished."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(parent)
+    fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    paths = [status.getPath() for status in fs.listStatus(folder)]
+    return [p.getName() for p in paths if fs.exists(sc._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable; fails if no folder is named."""
     work_root(spark)
