@@ -4,10 +4,15 @@ restart, held-out evaluation and reports.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import corpus as corpus_ops
+from textmill.operators import lda_alias, lda_choice
 from textmill.operators import lda_model as lm
 from textmill.operators import lda_train as lt
 from textmill.operators.joins import broadcast_if_small
@@ -17,6 +22,8 @@ from textmill.sources.tables import read_table
 
 DEFAULT_TOPICS = 8
 HOLDOUT_FOLDS = 5
+# Numbers of topics among which a corpus chooses; reports use the middle one.
+COMPARED_TOPICS = (8, 24, 48)
 # The topic-training job sets both priors to this value.
 JOB_PRIOR = 0.01
 DEFAULT_SEED = 11
@@ -199,6 +206,16 @@ def lda_training_restart(spark: SparkSession, data_dir: str, num_topics: int = D
     return lt.resume_lda(spark, run_dir).model.counts
 
 
+def heldout_score(test_docs: DataFrame, model: lm.TopicModel) -> DataFrame:
+    """Tokens of unseen lines with their probability ``p`` after folding the lines into the model."""
+    v = model.num_terms
+    inferred = lt.infer_topics(test_docs, model)
+    test = (test_docs.join(inferred, "line_id")
+            .select("line_id", F.filter("terms", lambda w: (w >= 0) & (w < v)).alias("terms"),
+                    F.col("counts").alias("topic_counts")))
+    return lm.score_tokens(test, model)
+
+
 def lda_heldout_perplexity(spark: SparkSession, data_dir: str, num_topics: int = DEFAULT_TOPICS,
                            folds: int = HOLDOUT_FOLDS) -> DataFrame:
     """Train on lines whose id is not divisible by ``folds``, score the rest.
@@ -210,22 +227,73 @@ def lda_heldout_perplexity(spark: SparkSession, data_dir: str, num_topics: int =
     held_out = F.col("line_id") % folds == 0
     train_docs, test_docs = docs.where(~held_out), docs.where(held_out)
     model = lt.train_lda(train_docs, num_topics, seed=DEFAULT_SEED).model
-    v = model.num_terms
-    inferred = lt.infer_topics(test_docs, model)
-    test = (test_docs.join(inferred, "line_id")
-            .select("line_id", F.filter("terms", lambda w: (w >= 0) & (w < v)).alias("terms"),
-                    F.col("counts").alias("topic_counts")))
     freq = (train_docs.select(F.explode("terms").alias("term_id"))
             .groupBy("term_id").agg(F.count(F.lit(1)).alias("freq")))
     n_train = train_docs.agg(F.sum(F.size("terms"))).collect()[0][0] or 0
-    q = (F.coalesce(F.col("freq"), F.lit(0)) + 0.01) / F.lit(n_train + 0.01 * v)
-    scored = (lm.score_tokens(test, model)
-              .join(broadcast_if_small(freq), "term_id", "left"))
+    q = (F.coalesce(F.col("freq"), F.lit(0)) + 0.01) / F.lit(n_train + 0.01 * model.num_terms)
+    scored = heldout_score(test_docs, model).join(broadcast_if_small(freq), "term_id", "left")
     return scored.agg(F.count(F.lit(1)).alias("n_tokens"),
                       F.exp(-F.avg(F.log("p"))).alias("perplexity"),
                       F.exp(-F.avg(F.log(q))).alias("baseline"))
 
 
+def lda_topic_coherence(spark: SparkSession, data_dir: str, num_topics: int = COMPARED_TOPICS[1],
+                        total_iter: int = lt.DEFAULT_TOTAL_ITER) -> DataFrame:
+    """How well the top ten terms of each topic of a trained model go together."""
+    docs = parse_encoded_corpus(spark, data_dir)
+    counts = lda_topic_training(spark, data_dir, num_topics, total_iter)
+    return lda_choice.topic_coherence(docs, counts, num_topics)
+
+
+def lda_choose_topic_count(spark: SparkSession, data_dir: str,
+                           candidates: Sequence[int] = COMPARED_TOPICS, folds: int = HOLDOUT_FOLDS,
+                           total_iter: int = lt.DEFAULT_TOTAL_ITER) -> DataFrame:
+    """Held-out perplexity and coherence of models with several numbers of topics.
+
+    The models are trained side by side. The one with the highest mean
+    coherence is chosen, of equal ones the smaller.
+    """
+    docs = parse_encoded_corpus(spark, data_dir)
+    held_out = F.col("line_id") % folds == 0
+    train_docs, test_docs = docs.where(~held_out), docs.where(held_out)
+
+    def judge(num_topics: int) -> tuple:
+        model = lt.train_lda(train_docs, num_topics, total_iter, seed=DEFAULT_SEED).model
+        score = heldout_score(test_docs, model).agg(
+            F.count(F.lit(1)).alias("n"), F.exp(-F.avg(F.log("p"))).alias("perplexity")).collect()[0]
+        topics = lda_choice.topic_coherence(train_docs, model.counts, num_topics)
+        return num_topics, score.n, score.perplexity, topics.agg(F.avg("coherence")).collect()[0][0]
+
+    candidates = sorted(set(candidates))
+    with ThreadPoolExecutor(len(candidates)) as pool:
+        judged = list(pool.map(judge, candidates))
+    best = max(judged, key=lambda row: (row[3] if row[3] is not None else -math.inf, -row[0]))
+    return spark.createDataFrame(
+        [(*row, row is best) for row in judged],
+        "num_topics int, n_tokens bigint, perplexity double, coherence double, chosen boolean")
+
+
+def lda_fit_priors(spark: SparkSession, data_dir: str, num_topics: int = COMPARED_TOPICS[1],
+                   total_iter: int = lt.DEFAULT_TOTAL_ITER) -> DataFrame:
+    """How common each topic is: its fitted prior and how many lines hold it how often."""
+    trained = lda_alias.train_sparse_lda(parse_encoded_corpus(spark, data_dir), num_topics, total_iter,
+                                         seed=DEFAULT_SEED, fit_priors=True)
+    priors = spark.createDataFrame(list(enumerate(trained.alphas.tolist())), "topic int, alpha double")
+    histograms = lda_alias.topic_histograms(trained.assignments).groupBy("topic").agg(
+        F.sum(F.col("c") * F.col("lines")).alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct("c", "lines"))).alias("histogram"))
+    none = F.array().cast(histograms.schema["histogram"].dataType)
+    return priors.join(histograms, "topic", "left").select(
+        "topic", "alpha", F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.coalesce("histogram", none).alias("histogram"))
+
+
+def lda_many_topics(spark: SparkSession, data_dir: str, num_topics: int = 1000, total_iter: int = 60) -> DataFrame:
+    """Averaged counts of a model with very many topics, of which each line uses few."""
+    return lda_alias.train_sparse_lda(parse_encoded_corpus(spark, data_dir), num_topics, total_iter,
+                                      alpha=JOB_PRIOR, beta=JOB_PRIOR, seed=DEFAULT_SEED).model.counts
+
+
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tagged_lines", ["line_id", "line"])
 
