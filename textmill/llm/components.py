@@ -2,24 +2,79 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.joins import attach_by_key
-from textmill.session import ensure_checkpoint_dir
+from textmill.session import ensure_checkpoint_dir, ship_library
+
+# Links that a task joins at a time.
+JOINED_LINKS = 1 << 20
+
+
+def joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links ``a``-``b`` and the smallest node with which the links connect each."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = places[:len(a)], places[len(a):]
+    root = np.arange(len(nodes))
+    while len(a):
+        first = np.minimum(root[a], root[b])
+        merged = root.copy()
+        np.minimum.at(merged, root[a], first)
+        np.minimum.at(merged, root[b], first)
+        while (merged[merged] != merged).any():
+            merged = merged[merged]
+        root = merged[root]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return nodes, nodes[root]
+
+
+def joined_in_tasks(links: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect the same nodes as ``links`` with far fewer detours.
+
+    Every task replaces each stretch of its links by one link from each node to
+    the smallest one that it is connected with there. A small graph comes out
+    finished, as it is one stretch.
+    """
+    ship_library(links.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def star() -> pa.RecordBatch:
+            nodes, roots = joined(*(np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(2)))
+            other = nodes != roots
+            return pa.RecordBatch.from_arrays([pa.array(roots[other]), pa.array(nodes[other])], ["a", "b"])
+
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= JOINED_LINKS:
+                yield star()
+                held, size = [], 0
+        if held:
+            yield star()
+
+    return links.select("a", "b").mapInArrow(run, "a bigint, b bigint")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node each node is connected with: ``node``, ``component``.
 
     ``links`` has the integer columns ``a`` and ``b``, in any order and with
-    repeats. Each round merges every node into the first of its neighbours, in
+    repeats. Tasks first join the links that they hold. Each round then merges every node into the first of its neighbours, in
     the order of ids at first and then in a new random order each time, which
     leaves a fixed share of the nodes at most even in long chains. Nodes with a
     large share of all links are handled apart.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    links = links.where("a != b").select("a", "b").distinct().checkpoint()
+    links = links.where("a != b").select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
+    links = joined_in_tasks(links.distinct()).distinct().checkpoint()
     rounds: list[DataFrame] = []
     while (count := links.count()):
         def ranked(column: str, number: int = len(rounds)) -> Column:
