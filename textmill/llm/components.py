@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from textmill.llm.joins import attach_by_key
 from textmill.session import ensure_checkpoint_dir, ship_library
 
-# Links that a task joins at a time.
+# Links that one task joins at a time, in about 100 MB.
 JOINED_LINKS = 1 << 20
 
 
@@ -34,52 +34,52 @@ def joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes, nodes[root]
 
 
-def joined_in_tasks(links: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect the same nodes as ``links`` with far fewer detours.
+def joined_in_tasks(links: DataFrame, most: int = JOINED_LINKS) -> DataFrame:
+    """``node`` and ``component``: the smallest node with which ``links`` connect it within a stretch.
 
-    Every task replaces each stretch of its links by one link from each node to
-    the smallest one that it is connected with there. A small graph comes out
-    finished, as it is one stretch.
+    A stretch is what a task reads up to ``most`` links, so that a node may
+    come out of several. Links in one partition of at most that many are
+    connected for good.
     """
     ship_library(links.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held: list[pa.RecordBatch] = []
 
-        def star() -> pa.RecordBatch:
-            nodes, roots = joined(*(np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(2)))
-            other = nodes != roots
-            return pa.RecordBatch.from_arrays([pa.array(roots[other]), pa.array(nodes[other])], ["a", "b"])
+        def connected() -> pa.RecordBatch:
+            ends = [np.concatenate([batch.column(i).to_numpy() for batch in held]) for i in range(2)]
+            return pa.RecordBatch.from_arrays(list(map(pa.array, joined(*ends))), ["node", "component"])
 
         for batch in batches:
             held.append(batch)
-            size += batch.num_rows
-            if size >= JOINED_LINKS:
-                yield star()
-                held, size = [], 0
+            if sum(b.num_rows for b in held) >= most:
+                yield connected()
+                held.clear()
         if held:
-            yield star()
+            yield connected()
 
-    return links.select("a", "b").mapInArrow(run, "a bigint, b bigint")
+    return links.select("a", "b").mapInArrow(run, "node bigint, component bigint")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, most: int = JOINED_LINKS) -> DataFrame:
     """The smallest node each node is connected with: ``node``, ``component``.
 
     ``links`` has the integer columns ``a`` and ``b``, in any order and with
-    repeats. Tasks first join the links that they hold. Each round then merges every node into the first of its neighbours, in
-    the order of ids at first and then in a new random order each time, which
+    repeats. While there are more than ``most`` links, rounds merge every node
+    into the first of its neighbours, in a new random order each time, which
     leaves a fixed share of the nodes at most even in long chains. Nodes with a
-    large share of all links are handled apart.
+    large share of all links are handled apart. One task connects the rest.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    links = links.where("a != b").select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
-    links = joined_in_tasks(links.distinct()).distinct().checkpoint()
+    links = links.where("a != b").select(F.col("a").cast("bigint"), F.col("b").cast("bigint")).distinct().checkpoint()
     rounds: list[DataFrame] = []
-    while (count := links.count()):
+    while (count := links.count()) > most:
+        if not rounds:
+            # Most detours go before anything is shuffled.
+            links = joined_in_tasks(links, most).select(F.col("component").alias("a"), F.col("node").alias("b"))
+
         def ranked(column: str, number: int = len(rounds)) -> Column:
-            rank = F.xxhash64(column, F.lit(number)) if number else F.col(column)
-            return F.struct(rank.alias("rank"), F.col(column).alias("id"))
+            return F.struct(F.xxhash64(column, F.lit(number)).alias("rank"), F.col(column).alias("id"))
 
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         parents = both.groupBy("a").agg(F.min(ranked("b")).alias("first"), F.count("*").alias("links")).select(
@@ -89,10 +89,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = attach_by_key(links, parents.withColumnRenamed("node", end), end, "links",
                                   F.xxhash64("a", "b"), 2 * count).select(F.col("parent").alias(end), other)
         links = links.where("a != b").distinct().checkpoint()
+    found = joined_in_tasks(links.coalesce(1), most + 1).checkpoint()
     if not rounds:
-        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    found = rounds[-1].select("node", F.col("parent").alias("component"))
-    for parents in reversed(rounds[:-1]):
+        return found
+    for parents in reversed(rounds):
         sizes = parents.groupBy("parent").agg(F.count("*").alias("nodes"))
         # Written each time: it is read twice below, and the plan would double with each round.
         above = sizes.join(found.withColumnRenamed("node", "parent"), "parent", "left").checkpoint()
