@@ -107,9 +107,13 @@ def test_copies_among_unlike_texts_with_the_same_passages_are_found(spark):
 
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, i) for i in range(51, 90)] + [(7, 7), (91, 90)]
-    got = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
-    assert {r.node: r.component for r in got} == {
-        **dict.fromkeys(range(1, 31), 1), **dict.fromkeys(range(50, 90), 50), 90: 90, 91: 90}
+    df = spark.createDataFrame(links, "a bigint, b bigint")
+    # A limit of few links leads through rounds over several tasks.
+    for most in (components.JOINED_LINKS, 5):
+        got = components.connected_components(df.repartition(4), most).collect()
+        assert {r.node: r.component for r in got} == {
+            **dict.fromkeys(range(1, 31), 1), **dict.fromkeys(range(50, 90), 50), 90: 90, 91: 90}
+    assert components.connected_components(df.limit(0)).count() == 0
 
 
 def test_benchmark_items_are_found_with_replaced_words(spark):
@@ -163,6 +167,22 @@ def test_backoff_model_is_normalised_and_scores_texts(spark):
     assert {(r.doc_id, r.n_tokens, r.n_known) for r in scored.collect()} == {(1, 1, 1), (2, 2, 1), (None, 2, 2)}
 
 
+def test_unseen_followers_cost_little(spark):
+    """Words that were always followed by the same word still leave room for others."""
+    texts = spark.createDataFrame([(i, "of the cat sat") for i in range(10)], "doc_id bigint, text string")
+    model = katz.fit(texts)
+    scored = {r.text: r for r in spark.createDataFrame([(0, "of the cat sat"), (1, "of cat"), (2, "dog")], texts.schema).join(
+        katz.score(spark.createDataFrame([(0, "of the cat sat"), (1, "of cat"), (2, "dog")], texts.schema), model), "doc_id").collect()}
+    # Ten of ten followers were seen: half an occurrence is free, shared by the other known words and the unknown.
+    seen, whole = 9.5 / 10, 50 + 0.5 * 6
+    known = 10.5 / whole
+    assert math.isclose(scored["of the cat sat"].score, 5 * math.log10(seen), rel_tol=1e-9)
+    others = 0.05 / (1 - known) * known
+    assert math.isclose(scored["of cat"].score, math.log10(seen) + 2 * math.log10(others), rel_tol=1e-9)
+    assert scored["of cat"].score > scored["of cat"].base_score - 3
+    assert math.isclose(scored["dog"].base_score, math.log10(0.5 / whole) + math.log10(known), rel_tol=1e-9)
+
+
 def test_quality_rules_on_held_out_texts(spark):
     draw = random.Random(4)
     rows = []

@@ -153,13 +153,15 @@ def fit(texts: DataFrame, text: str = "text") -> KatzModel:
         own, "before")
     # If every known word has followed, only the share of unseen words is left to back off to.
     rest = F.greatest(1 - F.col("chance"), F.lit(0.5 / whole))
-    free = F.greatest(1 - F.col("kept") / F.col("before_count"), F.lit(1e-12))
-    weights = weights.select("before", "before_count", F.log10(free / rest).alias("backoff"))
-    (counts.join(weights.withColumnRenamed("before", "word"), "word", "left")
+    # Half an occurrence stays free after every word, however often its followers were seen.
+    most = F.least(F.col("kept"), F.col("before_count") - 0.5)
+    weights = weights.select("before", "before_count", (most / F.col("kept")).alias("scale"),
+                             F.log10((1 - most / F.col("before_count")) / rest).alias("backoff"))
+    (counts.join(weights.drop("scale").withColumnRenamed("before", "word"), "word", "left")
      .select("word", "count", F.log10((F.col("count") + 0.5) / whole).alias("chance"),
              F.coalesce("backoff", F.lit(0.0)).alias("backoff")).write.parquet(f"{root}/words"))
     (attach_by_key(seen, weights, "before", "before_count", F.col("pair"), tokens)
-     .select("pair", (F.log10(F.col("kept") / F.col("before_count")) - F.log10("chance")
+     .select("pair", (F.log10(F.col("kept") * F.col("scale") / F.col("before_count")) - F.log10("chance")
                       - F.col("backoff")).alias("gain"), F.col("kept").alias("size"))
      .write.parquet(f"{root}/pairs"))
     return KatzModel(spark.read.parquet(f"{root}/words"), spark.read.parquet(f"{root}/pairs"),
