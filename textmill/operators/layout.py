@@ -10,7 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Splits of a file input that hold about 1 GB.
+SMALL_SPLITS = 8
+
 
 def cluster_by_key(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition by ``key`` (partition count from the session; AQE may coalesce)."""
     return df.repartition(key)
+
+
+def spread_if_small(df: DataFrame, key: str) -> DataFrame:
+    """Deal a small input out over all cores when it comes in fewer splits than there are.
+
+    Only inputs of under ``SMALL_SPLITS`` splits, about 1 GB, are shuffled for
+    it; larger ones have work for every core sooner or later.
+    """
+    splits, cores = df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if splits < min(cores, SMALL_SPLITS) else df

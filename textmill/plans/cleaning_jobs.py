@@ -101,16 +101,16 @@ def filter_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_ad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the kept, normalised records as text lines; one row per kept input row."""
-    records = _records(spark, data_dir)
-    clean_pipeline(spark, records, fresh_dir(spark, "cleaned-records"))
-    return cleaning.clean_records(records)
+    rows = fresh_dir(spark, "cleaned-rows")
+    clean_pipeline(spark, _records(spark, data_dir), fresh_dir(spark, "cleaned-records"), rows_path=rows)
+    return spark.read.parquet(rows)
 
 
 def clean_ad_records_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct cleaned record once, with its first id and copy count."""
-    records = _records(spark, data_dir)
-    clean_pipeline(spark, records, fresh_dir(spark, "distinct-records"), dedup=True)
-    return cleaning.dedup_records(cleaning.clean_records(records))
+    rows = fresh_dir(spark, "distinct-rows")
+    clean_pipeline(spark, _records(spark, data_dir), fresh_dir(spark, "distinct-records"), dedup=True, rows_path=rows)
+    return spark.read.parquet(rows)
 
 
 def clean_delimited_text(spark: SparkSession, data_dir: str, delimiter: str = RECORD_DELIMITER,
@@ -145,15 +145,20 @@ def export_cleaned_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_pipeline(spark: SparkSession, records: DataFrame, output_path: str,
-                   dedup: bool = False, rejects_path: str | None = None) -> str:
+                   dedup: bool = False, rejects_path: str | None = None,
+                   rows_path: str | None = None) -> str:
     """The batch cleaning job: normalise, select, optionally de-duplicate, write.
 
     Without ``dedup`` it is one narrow stage (scan, filter, project, write);
-    ``dedup`` adds one aggregate on the record string.
+    ``dedup`` adds one aggregate on the record string. With ``rows_path`` the
+    cleaned rows are also stored there as a table, from which the lines are made.
     """
     cleaned = cleaning.clean_records(records)
     if dedup:
         cleaned = cleaning.dedup_records(cleaned)
+    if rows_path:
+        cleaned.write.parquet(rows_path)
+        cleaned = spark.read.parquet(rows_path)
     write_lines(cleaned_record_lines(cleaned), output_path, "line")
     if rejects_path:
         cleaning.cleaning_rejects(records).write.parquet(rejects_path)

@@ -17,6 +17,7 @@ from textmill.operators import sketches
 from textmill.operators.cleaning import clean_records
 from textmill.operators.factorization import als_factorize as _als, als_fit_error as _fit_error
 from textmill.operators.ids import assign_contiguous_ids
+from textmill.operators.layout import spread_if_small
 from textmill.session import fresh_dir
 from textmill.sinks import text_sinks
 from textmill.sources.parsers import parse_labeled_lines as _parse_labeled
@@ -121,7 +122,7 @@ FROM dfreq WHERE df > 1000 AND df < 1000000"""
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ad_lines", ["line_id", "line"])
+    return spread_if_small(read_table(spark, data_dir, "ad_lines", ["line_id", "line"]), "line_id")
 
 
 def parse_labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +297,7 @@ def records_to_vocabulary(spark: SparkSession, data_dir: str, min_df: int = feat
 
     Kept records (repeats included) of exactly two fields are the documents.
     """
-    records = read_table(spark, data_dir, "ad_records", ["record_id", "record"])
+    records = spread_if_small(read_table(spark, data_dir, "ad_records", ["record_id", "record"]), "record_id")
     cleaned = clean_records(records).select(F.col("record_id").alias("line_id"),
                                             F.col("record").alias("line"))
     parsed = _parse_labeled(cleaned)
