@@ -2,11 +2,12 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
-from helpers import rows_of
+from helpers import assert_same, duck, rows_of
 
 from textmill.operators import cleaning
 from textmill.operators import language as lang_ops
 from textmill.operators.features import document_frequency
+from textmill.plans import stream_jobs
 from textmill.sources.parsers import parse_labeled_lines
 from textmill.streaming import jobs
 
@@ -99,3 +100,22 @@ def test_frequency_stream_counts_each_line_once(spark, sf_small, tmp_path, arriv
     got = jobs.current_document_frequency(spark, paths.output)
     lines = spark.read.parquet(f"{sf_small}/ad_lines.parquet").select("line_id", "line")
     assert rows_of(got) == rows_of(document_frequency(parse_labeled_lines(lines)))
+
+
+def test_ads_by_week_equal_one_count_over_all(spark, sf_mid, odd_dir):
+    for data_dir in (sf_mid, odd_dir):
+        assert_same(stream_jobs.ads_by_week_stream(spark, data_dir), duck(data_dir), stream_jobs.ADS_BY_WEEK_SQL)
+
+
+def test_late_sections_are_set_aside_and_restarts_count_once(spark, sf_small, tmp_path):
+    source, paths = str(tmp_path / "in"), jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    records = spark.read.parquet(f"{sf_small}/ad_records.parquet")
+    # Two deliveries with a restart between them; the second repeats part of the first.
+    records.where("record_id % 3 != 0").coalesce(1).write.mode("append").parquet(source)
+    jobs.ads_by_week_stream(spark, source, paths)
+    records.where("record_id % 3 != 1").coalesce(1).write.mode("append").parquet(source)
+    jobs.ads_by_week_stream(spark, source, paths)
+    assert_same(jobs.current_ads_by_week(spark, paths.output), duck(sf_small), stream_jobs.ADS_BY_WEEK_SQL)
+    late = spark.read.parquet(f"{paths.output}/late").select("record_id").distinct().count()
+    stored = spark.read.parquet(f"{paths.output}/sections").select("record_id").distinct().count()
+    assert late > 0 and late + stored == records.select("record_id").distinct().count()

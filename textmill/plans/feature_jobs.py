@@ -18,6 +18,7 @@ from textmill.operators.cleaning import clean_records
 from textmill.operators.factorization import als_factorize as _als, als_fit_error as _fit_error
 from textmill.operators.ids import assign_contiguous_ids
 from textmill.operators.layout import spread_if_small
+from textmill.operators.neighbours import nearest_factors
 from textmill.session import fresh_dir
 from textmill.sinks import text_sinks
 from textmill.sources.parsers import parse_labeled_lines as _parse_labeled
@@ -256,6 +257,17 @@ def als_fit_error(spark: SparkSession, data_dir: str, rank: int = DEFAULT_RANK,
     return _fit_error(cells, _als(cells, rank, iterations, seed=seed))
 
 
+def factor_neighbours(spark: SparkSession, data_dir: str, rank: int = DEFAULT_RANK,
+                      iterations: int = DEFAULT_ITERATIONS, top_k: int = 10) -> DataFrame:
+    """The most similar documents of every document and terms of every term, by their factors."""
+    out = fresh_dir(spark, "factors")
+    als_factorize(spark, data_dir, rank, iterations).write.partitionBy("side").parquet(out)
+    factors = spark.read.schema("id int, features array<float>, side string").parquet(out)
+    sides = [nearest_factors(factors.where(F.col("side") == side).drop("side"), top_k).select(
+        F.lit(side).alias("side"), "id", "features", "neighbours") for side in ("document", "term")]
+    return sides[0].unionByName(sides[1])
+
+
 def export_factors_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factor lines, written to separate document and term folders and read back."""
     prefix = fresh_dir(spark, "factors")

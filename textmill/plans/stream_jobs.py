@@ -14,6 +14,13 @@ from textmill.sources.tables import read_table
 from textmill.streaming import jobs
 
 
+ADS_BY_WEEK_SQL = """
+SELECT date_trunc('week', posted_at)::DATE AS week, board,
+       count(DISTINCT ad_id) AS n_ads, count(DISTINCT record_id) AS n_sections
+FROM ad_records WHERE fetched_at < date_trunc('week', posted_at) + INTERVAL 21 DAY
+GROUP BY ALL"""
+
+
 def _paths(spark: SparkSession, purpose: str) -> jobs.StreamPaths:
     root = fresh_dir(spark, purpose)
     return jobs.StreamPaths(f"{root}/output", f"{root}/checkpoint")
@@ -46,3 +53,10 @@ def document_frequency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _paths(spark, "frequency-stream")
     jobs.document_frequency_stream(spark, _table_path(data_dir, "ad_lines"), paths)
     return jobs.current_document_frequency(spark, paths.output)
+
+
+def ads_by_week_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ads and sections of each board and posting week, without those that arrived too late."""
+    paths = _paths(spark, "weeks-stream")
+    jobs.ads_by_week_stream(spark, _table_path(data_dir, "ad_records"), paths)
+    return jobs.current_ads_by_week(spark, paths.output)

@@ -14,6 +14,8 @@ the same folder: restarts neither lose nor repeat rows.
   a large share of a micro-batch reaches the shuffle at most once per batch.
 * language separation: each micro-batch runs the batch detector against the
   profile table validated once at start.
+* ads by week: each micro-batch stores the distinct sections that are on time
+  and sets the others aside; a count over the store is right at any moment.
 * document frequency: a streaming aggregation in update mode; the batch
   folders hold each term's latest count, and the current table is the
   latest row per term.
@@ -36,6 +38,7 @@ from textmill.sources.parsers import parse_labeled_lines
 
 RECORD_SCHEMA = "record_id bigint, record string"
 LINE_SCHEMA = "line_id bigint, line string"
+DELIVERY_SCHEMA = "record_id bigint, ad_id bigint, board string, posted_at timestamp, fetched_at timestamp"
 
 
 @dataclass
@@ -165,6 +168,35 @@ def current_document_frequency(spark: SparkSession, output: str) -> DataFrame:
     return updates.groupBy("term").agg(F.max_by("df", "batch").alias("df"))
 
 
+def ads_by_week_stream(spark: SparkSession, source_path: str, paths: StreamPaths, grace_days: int = 14,
+                       files_per_trigger: int | None = None, available_now: bool = True):
+    """Sort arriving ad sections into posting weeks; set aside what comes too late.
+
+    A section is on time if it was fetched at most ``grace_days`` after the end
+    of its week, whatever the order of arrival. On-time sections go to
+    ``<output>/sections/batch=N``, once a batch; late ones and those without a
+    posting time go unchanged to ``<output>/late/batch=N``. Read the counts
+    with :func:`current_ads_by_week`.
+    """
+    week = F.date_trunc("week", "posted_at")
+    on_time = F.coalesce(F.col("fetched_at") < week + F.make_dt_interval(F.lit(7 + grace_days)), F.lit(False))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.where(on_time).select(week.cast("date").alias("week"), "board", "ad_id", "record_id").distinct(
+        ).write.mode("overwrite").parquet(_batch_dir(paths.output, "sections", batch_id))
+        batch.where(~on_time).write.mode("overwrite").parquet(_batch_dir(paths.output, "late", batch_id))
+
+    return _run(_source(spark, source_path, DELIVERY_SCHEMA, files_per_trigger), paths, handle,
+                available_now=available_now)
+
+
+def current_ads_by_week(spark: SparkSession, output: str) -> DataFrame:
+    """``week, board, n_ads, n_sections`` of all sections stored so far; repeated deliveries count once."""
+    sections = spark.read.schema("week date, board string, ad_id bigint, record_id bigint").parquet(f"{output}/sections")
+    return sections.groupBy("week", "board").agg(
+        F.count_distinct("ad_id").alias("n_ads"), F.count_distinct("record_id").alias("n_sections"))
+
+
 def read_stream_rows(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """All rows a streaming job has written to ``<output>/rows``."""
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
