@@ -171,8 +171,8 @@ def test_unseen_followers_cost_little(spark):
     """Words that were always followed by the same word still leave room for others."""
     texts = spark.createDataFrame([(i, "of the cat sat") for i in range(10)], "doc_id bigint, text string")
     model = katz.fit(texts)
-    scored = {r.text: r for r in spark.createDataFrame([(0, "of the cat sat"), (1, "of cat"), (2, "dog")], texts.schema).join(
-        katz.score(spark.createDataFrame([(0, "of the cat sat"), (1, "of cat"), (2, "dog")], texts.schema), model), "doc_id").collect()}
+    new = spark.createDataFrame([(0, "of the cat sat"), (1, "of cat"), (2, "dog")], texts.schema)
+    scored = {r.text: r for r in new.join(katz.score(new, model), "doc_id").collect()}
     # Ten of ten followers were seen: half an occurrence is free, shared by the other known words and the unknown.
     seen, whole = 9.5 / 10, 50 + 0.5 * 6
     known = 10.5 / whole
