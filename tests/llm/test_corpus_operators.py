@@ -58,6 +58,17 @@ def test_rows_without_or_with_one_id_keep_every_text(spark):
     assert sorted(r.text for r in kept) == ["a", "b", "c", "d"]
 
 
+def test_a_batch_that_failed_after_the_index_learned_it_can_run_again(spark):
+    index = exact_dedup.create_index(spark, buckets=2)
+    first = spark.createDataFrame([(1, "a"), (2, "A"), (3, "b")], "doc_id bigint, text string")
+    second = spark.createDataFrame([(4, "b"), (5, "c")], first.schema)
+    kept = lambda df, name: sorted(r.doc_id for r in exact_dedup.deduplicate(df, index, batch_name=name)
+                                   .where("kept").collect())
+    assert [kept(first, "monday"), kept(first, "monday"), kept(second, "tuesday"), kept(first, "wednesday"),
+            kept(second, "tuesday")] == [[2, 3], [2, 3], [5], [], [5]]
+    assert spark.table(index).count() == 3
+
+
 def test_near_copies_are_classed_as_by_brute_force(spark, corpus):
     def shingled(text):
         found = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split() or list(text or "")
@@ -212,3 +223,15 @@ def test_revisits_take_the_latest_earlier_response(spark):
         3: (1, "resolved"), 4: (1, "changed"), 5: (None, "missing"), 6: (2, "unchecked"), 7: (None, "missing"),
         8: (None, "missing")}
     assert got[3].headers == {"etag": 'W/"1"', "content-length": "9", "server": "b"}
+
+
+def test_headers_of_a_connection_are_not_merged(spark):
+    rows = [(1, "response", "http://h/", 0, "HTTP/1.1 200 OK\r\nETag: 1\r\nX-Hop: old"),
+            (2, "response", "http://h/", 0, "HTTP/1.1 200 OK\r\nETag: 1\r\nX-Hop: of the larger id"),
+            (3, "revisit", "http://h/", 9000, "HTTP/1.1 304 Not Modified\r\nETag: 1\r\nConnection: close, X-Hop\r\n"
+                                              "Keep-Alive: timeout=5\r\nX-Hop: new\r\nAge: 3")]
+    df = spark.createDataFrame([*rows, rows[2]], "record_id bigint, warc_type string, target_uri string, at int, http_headers string")
+    df = df.withColumn("warc_date", F.timestamp_seconds("at"))
+    found = revisits.resolve_revisits(df).collect()
+    assert [(r.response_id, r.headers) for r in found] == [(2, {"etag": "1", "x-hop": "of the larger id", "age": "3"})] * 2
+    assert revisits.resolve_revisits(df.limit(0)).count() == 0

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -58,6 +59,41 @@ def test_licence_places_and_spans(odd, spark):
     assert all(r.n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (r.text or "").lower())) for r in rows)
 
 
+GRANT = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+         "as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+         "later version.")
+
+
+@pytest.mark.parametrize("notice, label", [
+    (GRANT.format("program", "General", "2"), "gpl-2.0"), (GRANT.format("program", "General", "3"), "gpl-3.0"),
+    (GRANT.format("library", "Lesser General", "2.1"), "lgpl-2.1"),
+    (GRANT.format("program", "Affero General", "3"), "agpl-3.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice and this permission notice appear in all copies.", "isc"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa-4.0"),
+    ("Licensed under CC BY-NC-SA 3.0", "cc-by-nc-sa-3.0"), ("SPDX-License-Identifier: GPL-2.0-only", "gpl-2.0")])
+def test_each_notice_has_its_own_label_alone(notice, label):
+    scanner = licences.Scanner(licences.PHRASES, licences.NOTICES)
+    texts = pa.array([notice, None, "", "other words " * 9 + notice, "word"])
+    _, spans = scanner.scan(*licences.word_hashes(texts, licences.LETTERS))
+    assert [[s["label"] for s in found] for found in spans] == [[label], [], [], [label], []]
+
+
+def test_phrases_stand_where_a_plain_search_finds_them():
+    draw = random.Random(7)
+    pool = "all rights reserved cc by general public license gnu the version 2 other".split()
+    texts = [" ".join(draw.choices(pool, k=draw.randint(0, 200))) for _ in range(200)]
+    scanner = licences.Scanner(licences.PHRASES, licences.NOTICES)
+    found, _ = scanner.scan(*licences.word_hashes(pa.array(texts), licences.LETTERS))
+    for text, places in zip(texts, found):
+        words = text.split()
+        want = {(label, at) for label, phrase in licences.PHRASES.items() for at in range(len(words))
+                if words[at:at + len(phrase.split())] == phrase.split()}
+        assert {(p["label"], p["word"]) for p in places} == want and len(places) == len(want)
+
+
 def test_automaton_finds_the_longest_known_run():
     draw = random.Random(2)
     sequences = [[draw.randint(0, 3) for _ in range(12)] for _ in range(4)]

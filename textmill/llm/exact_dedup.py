@@ -57,7 +57,8 @@ def _layout(spark: SparkSession, name: str) -> tuple[str, int]:
     return described["Location"], int(described["Num Buckets"])
 
 
-def deduplicate(df: DataFrame, index: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def deduplicate(df: DataFrame, index: str, doc_id: str = "doc_id", text: str = "text",
+                batch_name: str | None = None) -> DataFrame:
     """Mark each row of a batch as kept or as a copy, and add new texts to ``index``.
 
     Adds ``text_sha256``, ``keep_id`` (the row that stands for the text: the
@@ -66,8 +67,13 @@ def deduplicate(df: DataFrame, index: str, doc_id: str = "doc_id", text: str = "
     text that an earlier batch brought is not kept again, and of repeated rows
     with one id a single row is. Null texts equal empty ones. A row without an
     id is kept only when no row with an id has its text.
+
+    The index learns a batch's texts before the caller has stored the result.
+    Name the batch by ``batch_name``, such as its date or folder, so that it can
+    be run again after a failure: the texts that a batch of this name brought are
+    new to it once more. The batch must then have its rows of the first run.
     """
-    spark, batch_name = df.sparkSession, uuid.uuid4().hex
+    spark, batch_name = df.sparkSession, batch_name or uuid.uuid4().hex
     rows = df.select(*[F.col(quoted(c)) for c in others(df, MARKS)])
     rows = rows.withColumn("text_sha256", text_digest(F.col(quoted(text))))
     at = fresh_dir(spark, "batch-digests")

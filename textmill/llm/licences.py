@@ -3,11 +3,13 @@
 The automaton holds every run of words of all licence notices. Reading a text
 through it gives, at each word, the longest run that ends there and occurs in
 some notice. Long runs are chained in the order of a notice, and a chain that
-covers most of the notice is a licence span.
+covers most of the notice is a licence span. Notices of related licences share
+most of their words, so of chains that overlap only the best one counts.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable
 
 import numpy as np
@@ -22,11 +24,16 @@ from textmill.llm.wordhash import ascii_lowered, word_hashes
 # Runs shorter than this say nothing; notices this short must match whole.
 MIN_RUN = 4
 
-# Words of a text that may stand between two runs of one notice.
+# Words of a text that may stand between two runs of one notice, and the most
+# for short notices as a share of their words.
 MAX_GAP = 20
+MAX_GAP_SHARE = 0.25
 
-# Share of a notice's words that a chain must cover.
+# Share of a notice's words that a chain must cover, and that of short notices,
+# in which each word tells more.
 MIN_COVERAGE = 0.8
+SHORT_NOTICE = 12
+MIN_SHORT_COVERAGE = 0.9
 
 LETTERS = ascii_lowered(lambda b: b >= 128 or chr(b).isalnum())
 
@@ -114,21 +121,23 @@ class Scanner:
         self.known, ids = np.unique(words, return_inverse=True)
         self.sizes = np.diff(starts).tolist()
         self.automaton = SuffixAutomaton([ids[a:b].tolist() for a, b in zip(starts, starts[1:])])
+        inner = np.setdiff1d(np.arange(len(ids) - 1), starts[1:] - 1)
+        self.neighbours = np.unique(ids[inner] * len(self.known) + ids[inner + 1])
 
     def scan(self, words: np.ndarray, starts: np.ndarray) -> tuple[list[list], list[list]]:
         """The phrases and the spans of each text; ``words`` and ``starts`` as of ``word_hashes``."""
         phrases: list[list] = [[] for _ in starts[1:]]
         spans: list[list] = [[] for _ in starts[1:]]
-        if not len(words):
+        if len(words) < 2:
             return phrases, spans
         ids = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
         known = self.known[ids] == words
-        # Runs of known words within one text; single words are of no interest.
-        breaks = np.flatnonzero(np.diff(np.concatenate([[False], known, [False]]).astype(np.int8)))
-        cuts = np.unique(np.concatenate([breaks, starts]))
-        begin, end = cuts[:-1], cuts[1:]
-        long = (end - begin > 1) & known[np.minimum(begin, len(words) - 1)]
-        begin, end = begin[long], end[long]
+        # Stretches of one text in which each two neighbours stand together in some phrase or notice.
+        linked = known[:-1] & known[1:] & np.isin(ids[:-1] * len(self.known) + ids[1:], self.neighbours)
+        borders = starts[1:-1]
+        linked[borders[(borders > 0) & (borders < len(words))] - 1] = False
+        changes = np.flatnonzero(np.diff(np.concatenate([[False], linked, [False]]).astype(np.int8)))
+        begin, end = changes[::2], changes[1::2] + 1
         text_of = np.searchsorted(starts, begin, side="right") - 1
         runs: dict[int, list] = {}
         for text, a, b in zip(text_of.tolist(), begin.tolist(), end.tolist()):
@@ -153,16 +162,18 @@ class Scanner:
 
         def close(number: int) -> None:
             first, last, _, covered = chains.pop(number)
-            if covered >= MIN_COVERAGE * self.sizes[number]:
+            size = self.sizes[number]
+            if covered >= (MIN_COVERAGE if size > SHORT_NOTICE else MIN_SHORT_COVERAGE) * size:
                 spans.append({"label": self.labels[number], "first_word": first, "words": last - first,
-                              "coverage": covered / self.sizes[number]})
+                              "covered": covered, "coverage": covered / size})
 
         for first, length, state in runs:
             for number, end in sorted(self.automaton.ends[state]):
                 if number < self.phrase_count:
                     continue
                 chain = chains.get(number)
-                if chain and first - chain[1] <= MAX_GAP and first + length > chain[1] and end > chain[2]:
+                gap = min(MAX_GAP, MAX_GAP_SHARE * self.sizes[number])
+                if chain and first - chain[1] <= gap and first + length > chain[1] and end > chain[2]:
                     new = min(length, first + length - chain[1], end - chain[2])
                     chains[number] = (chain[0], first + length, end, chain[3] + new)
                 elif not chain or first >= chain[1]:
@@ -171,7 +182,25 @@ class Scanner:
                     chains[number] = (first, first + length, end, length)
         for number in list(chains):
             close(number)
-        return sorted(spans, key=lambda s: (s["first_word"], s["label"]))
+        return best_spans(spans)
+
+
+def best_spans(spans: list[dict]) -> list[dict]:
+    """Of spans that overlap, the one whose notice has most of its words there, in text order.
+
+    Of notices with equally many words there, the shorter one counts: the other
+    says more than the text does.
+    """
+    kept: list[dict] = []
+    starts: list[int] = []
+    for span in sorted(spans, key=lambda s: (-s["covered"], -s["coverage"], s["first_word"], s["label"])):
+        at = bisect_left(starts, span["first_word"])
+        after = at < len(kept) and kept[at]["first_word"] < span["first_word"] + span["words"]
+        before = at > 0 and kept[at - 1]["first_word"] + kept[at - 1]["words"] > span["first_word"]
+        if not after and not before:
+            kept.insert(at, span)
+            starts.insert(at, span["first_word"])
+    return kept
 
 
 def find_licences(df: DataFrame, text: str = "text", drop: Iterable[str] = ()) -> DataFrame:
@@ -180,9 +209,11 @@ def find_licences(df: DataFrame, text: str = "text", drop: Iterable[str] = ()) -
     Adds ``n_words``; ``phrases``, every place of a phrase that names a
     licence (``label`` and first ``word``, from 0); and ``spans``, the stretches
     that cover most of a licence notice (``label``, ``first_word``, ``words``,
-    ``coverage``). Words are runs of letters A-Z in any case, digits and
-    characters beyond ASCII. Null and empty texts have no words. Columns of
-    these names are replaced.
+    the notice's words ``covered`` there and their share, ``coverage``); no two
+    spans overlap. Words are runs of letters A-Z in any case, digits and
+    characters beyond ASCII. Null and empty texts have no words; long texts are
+    read whole. Repeated rows give repeated results. Columns of these names are
+    replaced.
     """
     def make_worker():
         scanner = Scanner(PHRASES, NOTICES)
@@ -196,7 +227,8 @@ def find_licences(df: DataFrame, text: str = "text", drop: Iterable[str] = ()) -
 
     place = StructType([StructField("label", StringType()), StructField("word", LongType())])
     span = StructType([StructField("label", StringType()), StructField("first_word", LongType()),
-                       StructField("words", LongType()), StructField("coverage", DoubleType())])
+                       StructField("words", LongType()), StructField("covered", LongType()),
+                       StructField("coverage", DoubleType())])
     fields = StructType([StructField("n_words", LongType()), StructField("phrases", ArrayType(place)),
                          StructField("spans", ArrayType(span))])
     return with_batch_columns(df, text, fields, make_worker, list(drop))
@@ -204,4 +236,4 @@ def find_licences(df: DataFrame, text: str = "text", drop: Iterable[str] = ()) -
 
 PHRASE_ROWS = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64())]))
 SPAN_ROWS = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()),
-                                ("words", pa.int64()), ("coverage", pa.float64())]))
+                                ("words", pa.int64()), ("covered", pa.int64()), ("coverage", pa.float64())]))

@@ -12,7 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Headers that describe the stored body; a 304 answer cannot change them.
-BODY_HEADERS = ["content-encoding", "content-length", "content-range", "content-type", "transfer-encoding"]
+BODY_HEADERS = ["content-encoding", "content-length", "content-range", "content-type"]
+
+# Headers that concern one connection. So do those that ``Connection`` names.
+CONNECTION_HEADERS = ["connection", "keep-alive", "proxy-authenticate", "proxy-authentication-info",
+                      "proxy-authorization", "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade"]
 
 
 def canonical_url(url: Column) -> Column:
@@ -44,7 +48,7 @@ def _tag(headers: Column) -> Column:
     return F.regexp_replace(headers["etag"], "^W/", "")
 
 
-def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
+def resolve_revisits(records: DataFrame, period: str = "hour") -> DataFrame:
     """One row per revisit record with the response that it repeats.
 
     ``records`` has ``record_id``, ``warc_type`` (``response`` or ``revisit``),
@@ -55,7 +59,8 @@ def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
     if a validator that both have differs, ``unchecked`` if they share none, or
     ``missing`` without an earlier response; the last has the revisit's own
     headers. Of responses at one time the one with the largest id counts; a
-    revisit without a URL or date is missing its response.
+    revisit without a URL or date is missing its response. Repeated records give
+    repeated rows.
 
     A URL's records are looked through one ``period`` at a time, and only the
     last response of each goes on to the next, so that a URL with most of all
@@ -89,7 +94,9 @@ def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
     outcome = (F.when(F.col("response").isNull(), "missing")
                .when(F.coalesce(same_tag, same_date).isNull(), "unchecked")
                .when(F.coalesce(same_tag, same_date), "resolved").otherwise("changed"))
-    update = F.map_filter("own", lambda name, _: ~name.isin(BODY_HEADERS))
+    named = F.transform(F.split(F.coalesce(F.col("own")["connection"], F.lit("")), ","), lambda n: F.lower(F.trim(n)))
+    update = F.map_filter("own", lambda name, _: ~name.isin(BODY_HEADERS + CONNECTION_HEADERS)
+                          & ~F.array_contains(named, name))
     merged = F.when(F.col("response").isNull(), F.col("own")).otherwise(F.map_concat(
         F.map_filter(theirs, lambda name, _: ~F.array_contains(F.map_keys(update), name)), update))
     return joined.select("record_id", "url", "warc_date", F.col("response.record_id").alias("response_id"),
