@@ -147,6 +147,48 @@ def test_template_text_is_left_out_within_an_article(spark):
     assert all(r.text == f"text {r.page_id}\nmore {r.page_id}" for r in got)
 
 
+def texts_of(spark, pages):
+    rows = [(i, "http://h/", page) for i, page in enumerate(pages)]
+    found = html_template.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_headings_that_many_pages_have_stay_with_their_text(spark):
+    page = "<article><h2>Introduction</h2><p>why {0}</p><h2>Results</h2><p>what {0}</p><h3>Our app</h3><p>Get it</p></article>"
+    assert texts_of(spark, [page.format(i) for i in range(8)]) == [
+        f"Introduction\nwhy {i}\nResults\nwhat {i}" for i in range(8)]
+
+
+def test_copies_of_one_article_are_no_template(spark):
+    page = "<article><h1>Title</h1><p>The first paragraph.</p><p>The second paragraph.</p>{}</article>"
+    text = "Title\nThe first paragraph.\nThe second paragraph."
+    assert texts_of(spark, [page.format("")] * 7 + [page.format("<p>Updated.</p>")]) == [text] * 7 + [f"{text}\nUpdated."]
+
+
+def test_template_tells_the_article_on_pages_without_helpful_tags(spark):
+    """Links that differ from page to page are no template text, but stand in a slot of their own."""
+    page = ("<div class=a1><div class=b1><p>Welcome to us</p></div><h1>Title {0}</h1><div class=b2><p>A long text on the "
+            "subject of this page, number {0}.</p><p>Its second paragraph, also number {0}.</p></div>"
+            "<div class=b3><p>Latest: {0}</p></div><div class=b4><p>Bye</p></div></div>")
+    assert texts_of(spark, [page.format(i) for i in range(8)]) == [
+        f"Title {i}\nA long text on the subject of this page, number {i}.\nIts second paragraph, also number {i}."
+        for i in range(8)]
+
+
+def test_classes_that_do_not_nest_are_no_template():
+    root, token = html_template.ROOT, lambda t, parent: {"token": t, "parent": parent}
+    page = [token(root, root), token(1, root), token(2, 1)]
+    inner = [token(10, 2), token(11, 10), token(12, 1), token(13, 20)]
+    strewn = [token(30, 20), token(31, 10), token(32, 2)]
+    assert sorted(html_template.nested([page, inner, [token(20, 2)], strewn])) == sorted([root, 1, 2, 10, 11, 12])
+
+
+@pytest.mark.parametrize("name", ["comment-list", "newsletter-signup", "cookie-banner", "site-footer"])
+def test_parts_of_names_mark_what_is_not_article(name):
+    page = f"<article><svg-icon></svg-icon><p>text</p><div class='{name}'>no</div><p class='no-sidebar'>more</p></article>"
+    assert html_template.article_text(page, set()) == "text\nmore"
+
+
 @pytest.mark.parametrize("page", [
     "<body class='has-sidebar'><article><p>text</p></article>", "<body class='sidebar'><article><p>text</p></article>",
     "<article class='post has-comments'><p>text</p><div class='comments'>no</div></article>",
