@@ -64,6 +64,28 @@ def test_topic_trends_count_every_token(spark, sf_mid):
     assert all(len({tuple(r.words) for r in rows if r.topic == t}) == 1 for t in range(4))
 
 
+def test_new_ads_get_topics_from_earlier_ones(spark, sf_mid, odd_dir):
+    for data_dir in (sf_mid, odd_dir):
+        first, own = {}, defaultdict(list)
+        for d in ad_jobs.french_documents(spark, data_dir).collect():
+            own[d.ad_id].append(d.tokens)
+            if d.posted_at:
+                first[d.ad_id] = min(first.get(d.ad_id, d.posted_at), d.posted_at)
+        month = {ad: (at.year, at.month) for ad, at in first.items()}
+        latest = max(month.values())
+        df = Counter(t for ad, m in month.items() if m < latest for tokens in own[ad] for t in set(tokens))
+        known = {ad: [df[t] >= 5 for tokens in own[ad] for t in tokens] for ad, m in month.items() if m == latest}
+        rows = ad_jobs.topics_of_new_ads(spark, data_dir, num_topics=4, total_iter=7).collect()
+        assert {r.ad_id: (r.n_tokens, r.n_unknown) for r in rows} == {
+            ad: (sum(k), len(k) - sum(k)) for ad, k in known.items()} and len(rows) == len(known)
+        for r in rows:
+            if r.n_tokens:
+                assert math.isclose(sum(r.proportions), 1) and r.topic == r.proportions.index(max(r.proportions))
+            else:
+                assert r.proportions is r.topic is r.words is None
+        assert len({(r.topic, tuple(r.words)) for r in rows if r.n_tokens}) == len({r.topic for r in rows if r.n_tokens})
+
+
 def test_rising_words_equal_a_plain_count(spark, sf_mid):
     first, held = {}, defaultdict(set)
     for d in ad_jobs.french_documents(spark, sf_mid).collect():

@@ -56,3 +56,18 @@ def test_map_filter_and_encode(spark):
 def test_matches_duckdb(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(tj, name)(spark, data_dir), duck(data_dir), getattr(tj, name.upper() + "_SQL"))
+
+
+def test_variants_of_a_word_map_to_its_most_common_form(spark):
+    # Made-up lines: ties, accents, capitals, repeated tokens and empty lines.
+    lines = [["client", "clients"], ["client", "client"], ["été", "ete"], ["Clients", "étés"], ["été"], ["jeux"], ["jeu"], [], None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "line_id int, tokens array<string>")
+    assert sorted(map(tuple, corpus_ops.build_dictionary(df).collect())) == [
+        ("clients", "client", 1, 2), ("ete", "été", 1, 2), ("jeux", "jeu", 1, 1), ("étés", "été", 1, 2)]
+
+
+def test_built_dictionary_leads_to_main_forms_in_one_step(spark, sf_mid):
+    rows = tj.build_term_dictionary(spark, sf_mid).collect()
+    terms = {r.term for r in rows}
+    assert len(terms) == len(rows) > 0 and terms.isdisjoint(r.replacement for r in rows)
+    assert all(r.df <= r.replacement_df and corpus_ops.word_root(r.term) == corpus_ops.word_root(r.replacement) for r in rows)

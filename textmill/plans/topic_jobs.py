@@ -313,6 +313,15 @@ def parse_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.parse_stopwords(read_table(spark, data_dir, "stopword_lines"))
 
 
+def build_term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants of the tagged lines' words with their main forms, also written as ``term replacement`` lines."""
+    out = fresh_dir(spark, "term-dictionary")
+    corpus_ops.build_dictionary(parsers.parse_tagged_lines(_tagged(spark, data_dir))).write.parquet(f"{out}/forms")
+    forms = spark.read.parquet(f"{out}/forms")
+    forms.select(F.concat_ws(" ", "term", "replacement").alias("value")).write.text(f"{out}/lines")
+    return forms
+
+
 def apply_term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_ops.map_and_filter_tokens(parsers.parse_tagged_lines(_tagged(spark, data_dir)),
                                             parse_term_dictionary(spark, data_dir))
