@@ -262,3 +262,11 @@ def test_samplers_do_not_depend_on_how_documents_are_batched():
         whole, cut = (pa.Table.from_batches(sample(iter(given), None, counts.sum(0), 0.1, 0.01, 9, 7, *more))
                       for given in ([table], parts))
         assert whole.to_pylist() == cut.to_pylist()
+
+
+def test_documents_share_the_model_rows_of_terms_that_they_hold_once():
+    docs = [[4, 1, 4, 2], [1, 2], [], [2, 4, 4]]
+    batch = ls._Batch(np.arange(4), np.array([0, 4, 6, 6, 9]), np.array(sum(docs, [])), 5)
+    # One row for each term, and one more for each document that repeats a term.
+    assert batch.row_terms.tolist() == [1, 2, 4, 4, 4]
+    assert ls.draw(np.ones((2, 400)), np.array([0.0, 0.9999])).tolist() == [0, 399]
