@@ -147,3 +147,14 @@ def test_read_lines_and_parse(spark, tmp_path):
     assert lines.count() == 4 and lines.rdd.getNumPartitions() >= 2
     parsed = sorted((r.label, r.text) for r in parse_labeled_lines(lines).collect())
     assert parsed == [("description", ""), ("description", "chef chef")]
+
+
+def test_each_distinct_word_is_encoded_once(spark):
+    parsed = spark.createDataFrame([(1, "a", "abcd ab abcd"), (2, "b", "xabc abcd"), (2, "b", "abcd xabc"), (None, "c", "abc")],
+                                   "line_id bigint, label string, text string")
+    vocabulary = spark.createDataFrame([(0, "abc", 3), (1, "abcd", 2)], "term_id int, term string, df bigint")
+    words = {r.word: [tuple(h) for h in r.hits] for r in feat.word_terms(parsed, vocabulary).collect()}
+    assert words == {"abcd": [(0, 0), (2, 1)], "xabc": [(1, 0)], "abc": [(0, 0)]}
+    assert sorted(r.term_ids for r in feat.encode_terms(parsed, vocabulary).collect()) == [[0], [0, 0, 1, 0, 0, 1], [0, 1, 0, 1]]
+    cells = {(r.line_id, r.term_id): r.tf for r in feat.term_cells(parsed, vocabulary, ["line_id"]).collect()}
+    assert cells == {(1, 0): 2, (1, 1): 2, (2, 0): 4, (2, 1): 2, (None, 0): 1}

@@ -3,8 +3,8 @@
 Grams are generated inside each row with higher-order functions, so a line's
 grams never leave its task until they are aggregated: document frequency
 explodes each line's *distinct* grams and counts them with a map-side
-combined hash aggregate, and count vectors are a per-line aggregate over the
-grams that survive a size-checked broadcast join to the vocabulary. Lines are
+combined hash aggregate. To encode lines, the vocabulary is joined once to the
+distinct words, and the lines' words to that table. Lines are
 hash-partitioned by id once, so the per-line aggregates and the joins back
 to the lines run without further shuffles.
 """
@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.functions.text import char_ngram_rows, char_ngrams, split_tokens
+from textmill.functions.text import char_ngrams, split_tokens
 from textmill.operators.ids import assign_contiguous_ids
 from textmill.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from textmill.operators.layout import cluster_by_key
+from textmill.session import ensure_checkpoint_dir
 
 # Document-frequency bounds of the vocabulary; both are strict.
 DEFAULT_MIN_DF = 1000
@@ -78,20 +79,61 @@ def index_documents(parsed: DataFrame, num_partitions: int | None = None) -> Dat
                                  num_partitions).select("row_id", "line_id", "label")
 
 
+def word_terms(parsed: DataFrame, vocabulary: DataFrame, text_col: str = "text",
+               broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``word, hits``: the vocabulary grams of each distinct word, with their places among its grams.
+
+    Words without a vocabulary gram are left out. The table is checkpointed.
+    """
+    ensure_checkpoint_dir(parsed.sparkSession)
+    words = parsed.select(F.explode(F.split(text_col, " ", -1)).alias("word")).where(
+        F.length("word") >= MIN_GRAM).distinct()
+    grams = words.select("word", F.posexplode(char_ngrams(F.array("word"))).alias("pos", "term"))
+    vocab = broadcast_if_small(vocabulary.select("term", "term_id"), broadcast_bytes)
+    return (grams.join(vocab, "term").groupBy("word")
+                 .agg(F.sort_array(F.collect_list(F.struct("pos", "term_id"))).alias("hits")).checkpoint())
+
+
 def encode_terms(parsed: DataFrame, vocabulary: DataFrame, text_col: str = "text",
                  broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``line_id, term_ids``: each line's grams in order, vocabulary ids only.
 
     Lines left with no vocabulary gram keep an empty array.
     """
-    grams = cluster_by_key(parsed, "line_id").select("line_id", F.posexplode_outer(
-        char_ngrams(split_tokens(text_col))).alias("pos", "term"))
-    vocab = broadcast_if_small(vocabulary.select("term", "term_id"), broadcast_bytes)
-    joined = grams.join(vocab, "term", "left")
-    hit = F.when(F.col("term_id").isNotNull(), F.struct("pos", "term_id"))
-    return (joined.groupBy("line_id")
-                  .agg(F.sort_array(F.collect_list(hit)).alias("_hits"))
-                  .select("line_id", F.transform("_hits", lambda h: h["term_id"]).alias("term_ids")))
+    known = broadcast_if_small(word_terms(parsed, vocabulary, text_col, broadcast_bytes), broadcast_bytes)
+    # A word of n letters has n - 2 grams of three letters, n - 3 of four, and so on.
+    sizes = F.transform("words", lambda w: F.greatest(F.least(F.length(w), F.lit(MAX_GRAM)) - MIN_GRAM + 1, F.lit(0)))
+    grams = F.transform(F.arrays_zip("words", sizes.alias("sizes")), lambda w: (
+        w["sizes"] * (2 * (F.length(w["words"]) - MIN_GRAM + 1) - w["sizes"] + 1) / 2).cast("int"))
+    starts = F.aggregate(grams, F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
+    words = (cluster_by_key(parsed, "line_id").select("line_id", split_tokens(text_col).alias("words"))
+             .select("line_id", F.explode_outer(F.arrays_zip("words", starts.alias("starts"))).alias("_w"))
+             .select("line_id", F.col("_w.words").alias("word"), F.col("_w.starts").alias("start")))
+    hits = F.transform("hits", lambda h: F.struct((h["pos"] + F.col("start")).alias("pos"), h["term_id"].alias("term_id")))
+    return (words.join(known, "word", "left").groupBy("line_id")
+                 .agg(F.sort_array(F.flatten(F.collect_list(hits))).alias("_hits"))
+                 .select("line_id", F.transform("_hits", lambda h: h["term_id"]).alias("term_ids")))
+
+
+def _vectors(docs: DataFrame, vocabulary: DataFrame, key_cols: list[str], text_col: str,
+             broadcast_bytes: int) -> DataFrame:
+    """``*key_cols, vector``: the counts of documents with a vocabulary gram, sorted by term id.
+
+    Rows are exploded to words, not to their many grams; the grams of a
+    document are counted inside its row.
+    """
+    words = word_terms(docs, vocabulary, text_col, broadcast_bytes).select(
+        "word", F.transform("hits", lambda h: h["term_id"]).alias("ids"))
+    found = (docs.select(*key_cols, F.explode(F.split(text_col, " ", -1)).alias("word"))
+                 .join(broadcast_if_small(words, broadcast_bytes), "word")
+                 .groupBy(*key_cols).agg(F.sort_array(F.flatten(F.collect_list("ids"))).alias("_ids")))
+    ids = F.col("_ids")
+    first = F.filter(F.sequence(F.lit(0), F.size(ids) - 1),
+                     lambda i: (i == 0) | (F.get(ids, i) != F.get(ids, i - 1)))
+    count = lambda start, n: F.coalesce(F.get("_first", n + 1), F.size(ids)) - start
+    return found.select(*key_cols, "_ids", first.alias("_first")).select(*key_cols, F.transform(
+        "_first", lambda start, n: F.struct(F.get(ids, start).alias("term_id"),
+                                            count(start, n).cast("bigint").alias("tf"))).alias("vector"))
 
 
 def term_cells(docs: DataFrame, vocabulary: DataFrame, key_cols: list[str],
@@ -99,30 +141,19 @@ def term_cells(docs: DataFrame, vocabulary: DataFrame, key_cols: list[str],
     """``*key_cols, term_id, tf``: non-zero counts of vocabulary grams per document.
 
     With ``docs`` already hash-partitioned by its first key the per-document
-    aggregate needs no shuffle (the vocabulary join is a broadcast).
+    aggregate needs no shuffle while the table of words is broadcast.
     """
-    grams = char_ngram_rows(docs, key_cols, text_col).withColumnRenamed("gram", "term")
-    vocab = broadcast_if_small(vocabulary.select("term", "term_id"), broadcast_bytes)
-    return (grams.join(vocab, "term")
-                 .groupBy(*key_cols, "term_id").agg(F.count(F.lit(1)).alias("tf")))
-
-
-def count_vectors(cells: DataFrame, docs: DataFrame, key_cols: list[str]) -> DataFrame:
-    """One sorted ``array<struct<term_id, tf>>`` per document; empty when none."""
-    vectors = (cells.groupBy(*key_cols)
-                    .agg(F.sort_array(F.collect_list(F.struct("term_id", "tf"))).alias("vector")))
-    empty = F.array().cast("array<struct<term_id:int,tf:bigint>>")
-    return (docs.join(vectors, key_cols, "left")
-                .withColumn("vector", F.coalesce(F.col("vector"), empty)))
+    return _vectors(docs, vocabulary, key_cols, text_col, broadcast_bytes).select(*key_cols, F.inline("vector"))
 
 
 def term_count_vectors(parsed: DataFrame, vocabulary: DataFrame, text_col: str = "text",
                        broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``line_id, label, vector`` of raw vocabulary-term counts, sorted by id."""
+    """``line_id, label, vector`` of raw vocabulary-term counts, sorted by id; empty when none."""
     parsed = cluster_by_key(parsed, "line_id")
-    cells = term_cells(parsed, vocabulary, ["line_id"], text_col, broadcast_bytes)
-    return count_vectors(cells, parsed.select("line_id", "label"), ["line_id"]).select(
-        "line_id", "label", "vector")
+    vectors = _vectors(parsed, vocabulary, ["line_id"], text_col, broadcast_bytes)
+    empty = F.array().cast("array<struct<term_id:int,tf:bigint>>")
+    return parsed.select("line_id", "label").join(vectors, "line_id", "left").select(
+        "line_id", "label", F.coalesce("vector", empty).alias("vector"))
 
 
 def row_labels(doc_index: DataFrame) -> DataFrame:
