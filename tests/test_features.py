@@ -1,8 +1,10 @@
 import pytest
 from helpers import assert_same, duck
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from textmill.functions.text import char_ngrams, split_tokens
+from textmill.operators import factorization
 from textmill.operators import features as feat
 from textmill.operators.factorization import als_factorize, als_fit_error
 from textmill.operators.ids import assign_contiguous_ids
@@ -158,3 +160,14 @@ def test_each_distinct_word_is_encoded_once(spark):
     assert sorted(r.term_ids for r in feat.encode_terms(parsed, vocabulary).collect()) == [[0], [0, 0, 1, 0, 0, 1], [0, 1, 0, 1]]
     cells = {(r.line_id, r.term_id): r.tf for r in feat.term_cells(parsed, vocabulary, ["line_id"]).collect()}
     assert cells == {(1, 0): 2, (1, 1): 2, (2, 0): 4, (2, 1): 2, (None, 0): 1}
+
+
+def test_large_matrices_are_factorised_in_more_blocks(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(factorization, "ALS", lambda **settings: used.append(settings) or ALS(**settings))
+    monkeypatch.setattr(factorization, "BLOCK_CELLS", 2, raising=False)
+    cells = spark.createDataFrame([(row, term, 1 + row % 3) for row in range(10) for term in range(5)],
+                                  "row_id bigint, term_id int, tf bigint")
+    factors = factorization.als_factorize(cells, 2, 1)
+    assert factors.groupBy("side").count().orderBy("side").collect() == [("document", 10), ("term", 5)]
+    assert used[0]["numUserBlocks"] == used[0]["numItemBlocks"] == 25
