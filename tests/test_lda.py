@@ -270,3 +270,11 @@ def test_documents_share_the_model_rows_of_terms_that_they_hold_once():
     # One row for each term, and one more for each document that repeats a term.
     assert batch.row_terms.tolist() == [1, 2, 4, 4, 4]
     assert ls.draw(np.ones((2, 400)), np.array([0.0, 0.9999])).tolist() == [0, 399]
+
+
+def test_task_counts_are_sent_as_short_numbers_and_never_overflow():
+    batch = pa.record_batch([pa.array([[0, 2, 2]], pa.list_(pa.int32())), pa.array([[1, 0, 0]], pa.list_(pa.int32()))],
+                            ["terms", "topics"])
+    rows = list(ls.partial_count_batches([batch] * 3, 2, 3, most=6))
+    assert [r.to_pylist() for r in rows] == [[{"cells": [1, 4], "counts": [2, 4]}], [{"cells": [1, 4], "counts": [1, 2]}]]
+    assert {f.type for r in rows for f in r.schema} == {pa.list_(pa.int32())}
