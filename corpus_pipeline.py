@@ -50,8 +50,13 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, their number, and the text decoded from them."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary_file(), drop=["text"])
+    """Token ids of each document, their number, and the text decoded from them.
+
+    The ids are written first, so that a core runs one Python worker at a time.
+    """
+    folder = fresh_dir(spark, "token-ids")
+    bpe.encode(docs.select("doc_id", "text"), vocabulary_file(), drop=["text"]).write.parquet(folder)
+    encoded = spark.read.parquet(folder)
     return bpe.decode(encoded.withColumn("n_tokens", F.size("ids")), vocabulary_file(), text="text")
 
 

@@ -196,3 +196,9 @@ def test_parts_of_names_mark_what_is_not_article(name):
     "<body class='no-sidebar'><p>text</p><div class='sidebar'>no</div>"])
 def test_names_around_an_article_do_not_exclude_it(page):
     assert html_template.article_text(page, set()) == "text"
+
+
+def test_texts_are_encoded_and_decoded_in_small_parts(spark, vocabulary_path, monkeypatch):
+    monkeypatch.setattr(bpe, "with_batch_columns", lambda *given: given[-1])
+    words = spark.createDataFrame([("a", [1])], "text string, ids array<int>")
+    assert bpe.encode(words, vocabulary_path) <= 1 << 18 and bpe.decode(words, vocabulary_path) <= 1 << 18

@@ -51,11 +51,11 @@ def slices(batch: pa.RecordBatch, position: int, limit: int = SLICE_BYTES) -> It
 
 def with_batch_columns(df: DataFrame, column: str, fields: StructType,
                        make_worker: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]],
-                       drop: Sequence[str] = ()) -> DataFrame:
+                       drop: Sequence[str] = (), slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``df`` with the columns ``fields``, computed from ``column`` in Arrow batches.
 
     ``make_worker`` runs once per task and returns the function that turns one
-    array of inputs into one array per new field. New fields replace columns
+    array of inputs, of up to ``slice_bytes`` (items, for arrays), into one array per new field. New fields replace columns
     of the same name (in any case); the columns in ``drop`` are left out.
     """
     ship_library(df.sparkSession)
@@ -67,7 +67,7 @@ def with_batch_columns(df: DataFrame, column: str, fields: StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = make_worker()
         for batch in batches:
-            for part in slices(batch, width):
+            for part in slices(batch, width, slice_bytes):
                 made = worker(part.column(width))
                 yield pa.RecordBatch.from_arrays([*part.columns[:width], *made], names)
 

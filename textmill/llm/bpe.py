@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from textmill.llm.batches import with_batch_columns
@@ -27,7 +27,13 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 # Distinct pieces of text whose encoding a Python worker remembers; then it starts afresh.
-REMEMBERED_PIECES = 350_000
+REMEMBERED_PIECES = 150_000
+
+# Text that is encoded at once, which bounds the memory that its pieces take meanwhile.
+ENCODED_BYTES = 256 << 10
+
+# Token ids that are decoded at once.
+DECODED_IDS = 128 << 10
 
 # Longer words, in bytes, are merged at once, one by one, in time that stays near their length.
 LONG_WORD = 64
@@ -87,14 +93,14 @@ class Vocabulary:
         # Longest match may propose only tokens that merging itself can reach.
         tokens = [t for t in ids if spelled[t]]
         reached = self.merge_together([spelled[t] for t in tokens])
-        self.by_spelling = {spelled[t]: ids[t] for t, r in zip(tokens, reached) if r == [ids[t]]}
+        by_spelling = {spelled[t]: ids[t] for t, r in zip(tokens, reached) if r == [ids[t]]}
         # The tree of token spellings: branch i leads from a node by a byte to node i + 1.
-        spellings = sorted(self.by_spelling)
+        spellings = sorted(by_spelling)
         heads = sorted({t[:n] for t in spellings for n in range(1, len(t) + 1)},
                        key=lambda head: (len(head), head))
         nodes = {b"": 0} | {head: i for i, head in enumerate(heads, 1)}
         self.branch_keys = np.array([nodes[h[:-1]] * 256 + h[-1] for h in heads] + [NEVER])
-        self.branch_tokens = np.array([self.by_spelling.get(h, -1) for h in heads] + [-1])
+        self.branch_tokens = np.array([by_spelling.get(h, -1) for h in heads] + [-1])
 
     def merge(self, word: bytes) -> list[int]:
         """The exact encoding: the earliest merge first, the leftmost of equals."""
@@ -318,7 +324,7 @@ class Encoder:
 
 
 def read_vocabulary(path: str) -> str:
-    """The text of a vocabulary file; the driver reads it and sends it to the tasks."""
+    """The text of a vocabulary file; the driver reads it and sends what it holds to the tasks."""
     with open(path, encoding="utf-8") as file:
         return file.read()
 
@@ -327,19 +333,14 @@ _LOADED: dict[int, Encoder] = {}
 
 
 def _loaded(source) -> Encoder:
-    """The encoder of the broadcast vocabulary, built once in each Python worker."""
-    number, text = source.value
+    """The encoder of the broadcast vocabulary, made once in each Python worker."""
+    number, vocabulary = source.value
     if number not in _LOADED:
         _LOADED.clear()
-        _LOADED[number] = Encoder(Vocabulary(text))
+        _LOADED[number] = Encoder(vocabulary)
     return _LOADED[number]
 
 
-def _send(spark: SparkSession, vocabulary_path: str):
-    text = read_vocabulary(vocabulary_path)
-    return spark.sparkContext.broadcast((hash(text), text))
-
-
 def encode(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "ids",
            drop: Sequence[str] = ()) -> DataFrame:
     """``df`` with the token ids of ``text`` as an array column ``ids``.
@@ -349,7 +350,8 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "
     columns in ``drop`` are left out. Rows are independent: repeated rows get
     equal ids, an empty table stays empty.
     """
-    source = _send(df.sparkSession, vocabulary_path)
+    source_text = read_vocabulary(vocabulary_path)
+    source = df.sparkSession.sparkContext.broadcast((hash(source_text), Vocabulary(source_text)))
 
     def make_worker():
         encoder = _loaded(source)
@@ -364,7 +366,7 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "
         return worker
 
     fields = StructType([StructField(ids, ArrayType(IntegerType()))])
-    return with_batch_columns(df, text, fields, make_worker, drop)
+    return with_batch_columns(df, text, fields, make_worker, drop, ENCODED_BYTES)
 
 
 def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", text: str = "decoded",
@@ -374,10 +376,12 @@ def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", text: str = "d
     Bytes that are not UTF-8 become U+FFFD. Null ids, null arrays and ids
     outside the vocabulary spell nothing.
     """
-    source = _send(df.sparkSession, vocabulary_path)
+    source = df.sparkSession.sparkContext.broadcast([*spellings(read_vocabulary(vocabulary_path)), b""])
 
     def make_worker():
-        spelling = pa.array([*spellings(source.value[1]), b""], pa.large_binary())
+        # An encoder that an earlier task left in this process would only take memory.
+        _LOADED.clear()
+        spelling = pa.array(source.value, pa.large_binary())
         unknown = len(spelling) - 1
 
         def worker(arrays: pa.Array) -> list[pa.Array]:
@@ -395,4 +399,4 @@ def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", text: str = "d
         return worker
 
     fields = StructType([StructField(text, StringType())])
-    return with_batch_columns(df, ids, fields, make_worker, drop)
+    return with_batch_columns(df, ids, fields, make_worker, drop, DECODED_IDS)
