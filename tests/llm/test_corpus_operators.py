@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import math
 import random
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -194,6 +195,53 @@ def test_unseen_followers_cost_little(spark):
     assert math.isclose(scored["dog"].base_score, math.log10(0.5 / whole) + math.log10(known), rel_tol=1e-9)
 
 
+def test_backoff_model_in_many_parts_equals_plain_counting(spark, monkeypatch):
+    """Enough words, made up for the test, that the rare ones are looked up in other tasks than the texts."""
+    monkeypatch.setattr(katz, "PART_TOKENS", 1000)
+    draw = random.Random(3)
+    texts = [[f"w{int(draw.paretovariate(0.6))}" for _ in range(200)] for _ in range(120)]
+    schema = "doc_id bigint, text string"
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    root = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in root.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    earlier = shuffled()
+    model = katz.fit(spark.createDataFrame(rows[:100], schema))
+    scored = katz.score(spark.createDataFrame(rows, schema), model)
+    for _ in range(50):
+        if shuffled() <= earlier:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= earlier
+
+    pairs = Counter(p for t in texts[:100] for p in zip([None, *t], [*t, None]))
+    count, kept, chance = Counter(), Counter(), Counter()
+    for (_, word), n in pairs.items():
+        count[word] += n
+    whole = sum(count.values()) + 0.5 * (len(count) + 1)
+    discount = katz.good_turing(Counter(pairs.values()))
+    for (before, word), n in pairs.items():
+        kept[before] += n * discount.get(n, 1)
+        chance[before] += (count[word] + 0.5) / whole
+    most = {w: min(kept[w], count[w] - 0.5) for w in count}
+
+    def probability(before, word):
+        own = (count[word] + 0.5) / whole
+        if (before, word) in pairs:
+            n = pairs[before, word]
+            return n * discount.get(n, 1) * most[before] / kept[before] / count[before]
+        if before not in count:
+            return own
+        return own * (1 - most[before] / count[before]) / max(1 - chance[before], 0.5 / whole)
+
+    found = {r.doc_id: r for r in scored.collect()}
+    assert len(found) == len(texts)
+    for i, t in enumerate(texts):
+        tokens = [*t, None]
+        assert (found[i].n_tokens, found[i].n_known) == (201, sum(w in count for w in tokens))
+        assert math.isclose(found[i].base_score, sum(math.log10((count[w] + 0.5) / whole) for w in tokens), rel_tol=1e-9)
+        assert math.isclose(found[i].score, sum(math.log10(probability(*p)) for p in zip([None, *t], tokens)), rel_tol=1e-9)
+
+
 def test_quality_rules_on_held_out_texts(spark):
     draw = random.Random(4)
     rows = []
