@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from textmill.operators import lda_blocks as lb
 from textmill.operators import lda_model as lm
 from textmill.operators import lda_sampler as ls
 from textmill.operators import lda_train as lt
@@ -278,3 +279,18 @@ def test_task_counts_are_sent_as_short_numbers_and_never_overflow():
     rows = list(ls.partial_count_batches([batch] * 3, 2, 3, most=6))
     assert [r.to_pylist() for r in rows] == [[{"cells": [1, 4], "counts": [2, 4]}], [{"cells": [1, 4], "counts": [1, 2]}]]
     assert {f.type for r in rows for f in r.schema} == {pa.list_(pa.int32())}
+
+
+def test_training_keeps_documents_in_blocks_and_gives_all_of_them_back(spark, tmp_path):
+    # Made-up documents of very different lengths, one of them empty and one without a document id.
+    rows = [(i, None if i == 3 else 50 - i, [(i * j) % 7 for j in range(i % 11)]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "line_id bigint, doc_id bigint, terms array<int>").repartition(4)
+    start = lm.init_uniform(docs, 3, seed=5)
+    blocks = lb.pack_documents(start, 3, 7)
+    assert blocks.count() <= 4
+    order = lambda df: df.orderBy("line_id").collect()
+    assert order(lb.unpack_documents(blocks, 3)) == order(start)
+
+    trained = lt.train_lda(docs, 3, total_iter=4, burn_in=1, snapshot_every=2, run_dir=str(tmp_path / "run"))
+    assert spark.read.parquet(str(tmp_path / "run" / "state")).count() <= 8
+    assert [tuple(r)[:3] for r in order(trained.assignments)] == rows
