@@ -171,3 +171,14 @@ def test_large_matrices_are_factorised_in_more_blocks(spark, monkeypatch):
     factors = factorization.als_factorize(cells, 2, 1)
     assert factors.groupBy("side").count().orderBy("side").collect() == [("document", 10), ("term", 5)]
     assert used[0]["numUserBlocks"] == used[0]["numItemBlocks"] == 25
+
+
+def test_matrix_export_keeps_no_second_copy_of_the_cells(spark, tmp_path):
+    # Made-up lines; "chef" is in all of them, so that its grams pass the lower bound.
+    spark.range(1001).select(F.col("id").alias("line_id"), F.lit("chef\tdescription").alias("line")).write.parquet(
+        str(tmp_path / "ad_lines.parquet"))
+    kept = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before = kept()
+    lines = fj.export_matrix_text(spark, str(tmp_path))
+    assert lines.count() == 3003 and lines.where("text = '((1000,2),1)'").count() == 1
+    assert kept() <= before
